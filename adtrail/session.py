@@ -91,3 +91,28 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system Spark uses for it."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this library created in the same run (see :func:`work_path`).
+
+    Refuses any path outside the library's own work area, so data and
+    caller-given locations are never removed.
+    """
+    root = ensure_checkpoint_dir(spark).rstrip("/") + "/adtrail-work/"
+    if not path.startswith(root):
+        raise ValueError(f"refusing to remove {path!r}: not a work folder of this library")
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
