@@ -29,11 +29,13 @@ def _prefixed(column: str, prefix: str) -> Column:
 
 
 def is_identified() -> Column:
-    """True when at least one of the 15 device ids is non-blank."""
-    test = F.lit(False)
-    for column in DEVICE_ID_COLUMNS:
-        test = test | non_blank(column)
-    return test
+    """True when at least one of the 15 device ids is non-blank.
+
+    The ids are joined into one string first: it holds a non-whitespace
+    character exactly when one of them does. One test instead of fifteen keeps
+    the filter small for the optimizer, which reasons over every disjunct.
+    """
+    return non_blank(F.concat_ws("", *[F.col(c) for c in DEVICE_ID_COLUMNS]))
 
 
 def primary_user_id() -> Column:

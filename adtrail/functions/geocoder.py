@@ -84,9 +84,9 @@ def poi_entries(v: Column) -> Column:
     usable = succeeded(v) & _non_empty_object(v, "$.regeocode")
     entries = F.try_variant_get(v, "$.regeocode.pois", "array<variant>")
     objects = F.filter(entries, _is_object)
-    pois = F.transform(objects, lambda e: F.struct(
-        _string_field(e, "businessarea").alias("businessarea"),
-        _string_field(e, "type").alias("type"),
+    pois = F.transform(objects, lambda e: F.named_struct(
+        F.lit("businessarea"), _string_field(e, "businessarea"),
+        F.lit("type"), _string_field(e, "type"),
     ))
     empty = F.array().cast("array<struct<businessarea:string,type:string>>")
     return F.when(usable & entries.isNotNull(), pois).otherwise(empty)

@@ -14,7 +14,7 @@ gives the same bit pattern as repeated bisection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 32-character geohash alphabet (digits and lower-case letters without a, i, l, o).
@@ -49,16 +49,21 @@ def _spread_bits(v: Column) -> Column:
     return v
 
 
-def geohash8(long: Column | str, lat: Column | str) -> Column:
-    """The 8-character geohash of a point given as double longitude and latitude."""
-    lon_c = F.col(long) if isinstance(long, str) else long
-    lat_c = F.col(lat) if isinstance(lat, str) else lat
-    x = _cell_index(lon_c, -180.0, 180.0)
-    y = _cell_index(lat_c, -90.0, 90.0)
-    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
+def with_geohash8(df: DataFrame, long: str, lat: str, out: str = "geohash") -> DataFrame:
+    """``df`` plus ``out``: the 8-character geohash of the double columns ``long`` and ``lat``.
+
+    The cell indices, the interleaved code and the characters are computed in
+    successive projections. Each step reads the previous one's result as a
+    column, so the optimizer keeps them as separate projections instead of
+    inlining the (expensive) index expression into every bit operation.
+    """
+    x, y, code = f"__{out}_x", f"__{out}_y", f"__{out}_code"
+    staged = (df.withColumn(x, _cell_index(F.col(long), -180.0, 180.0))
+              .withColumn(y, _cell_index(F.col(lat), -90.0, 90.0))
+              .withColumn(code, F.shiftleft(_spread_bits(F.col(x)), 1).bitwiseOR(_spread_bits(F.col(y)))))
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
-        alphabet.substr(F.shiftright(code, 35 - 5 * i).bitwiseAND(F.lit(31)).cast("int") + 1, F.lit(1))
+        alphabet.substr(F.shiftright(F.col(code), 35 - 5 * i).bitwiseAND(F.lit(31)).cast("int") + 1, F.lit(1))
         for i in range(8)
     ]
-    return F.concat(*chars)
+    return staged.withColumn(out, F.concat(*chars)).drop(x, y, code)

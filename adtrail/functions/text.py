@@ -25,6 +25,17 @@ def non_blank(col: Column | str) -> Column:
     return F.coalesce((c != F.lit("")) & c.rlike(_NON_WHITESPACE), F.lit(False))
 
 
+def explode_kept(df, keep, array: Column, name: str):
+    """``keep`` columns plus one ``name`` row per non-null element of ``array``.
+
+    Equal to exploding and dropping null elements. It is written with the outer
+    explode because the optimizer copies the array expression of a plain
+    explode into an extra filter, which is costly to plan for the long
+    expressions that build tag and id arrays over log columns.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(name)).where(F.col(name).isNotNull())
+
+
 def java_trim(col: Column | str) -> Column:
     """Remove characters at or below U+0020 from both ends (U+3000 stays)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geocoder import business_areas, parsed_body
-from ..functions.geohash import geohash8
+from ..functions.geohash import with_geohash8
 from ..functions.numbers import java_double
 from .sizing import broadcast_if_small
 
@@ -46,7 +46,7 @@ def geo_filter(log: DataFrame) -> DataFrame:
 
 def with_cells(log: DataFrame) -> DataFrame:
     """In-box records with their 8-character ``geohash`` cell."""
-    return geo_filter(log).withColumn("geohash", geohash8("long_d", "lat_d"))
+    return with_geohash8(geo_filter(log), "long_d", "lat_d")
 
 
 def geo_cells(log: DataFrame) -> DataFrame:

@@ -23,15 +23,21 @@ from .components import connected_components
 from .profiles import identified_records, sum_weights
 from .tags import context_tags, keyword_candidates, remove_stop_words, tagged_records
 from .app_dict import with_resolved_app_name
+from ..functions.text import explode_kept
 
 _TAG_STRUCT = "array<struct<tag:string,weight:bigint>>"
 
 
+def _tag_weight(tag: F.Column, weight: int) -> F.Column:
+    """A ``tag, weight`` struct; named explicitly, as aliases inside lambdas are not kept."""
+    return F.named_struct(F.lit("tag"), tag.cast("string"), F.lit("weight"), F.lit(weight).cast("bigint"))
+
+
 def identity_edges(log: DataFrame) -> DataFrame:
     """``src, dst``: the first id of each identified record to each of its ids, self-loop included."""
     recs = identified_records(log)
-    return (recs.select(F.col("user_ids")[0].alias("src"), F.explode("user_ids").alias("dst"))
-            .distinct())
+    firsts = recs.select(F.col("user_ids")[0].alias("src"), "user_ids")
+    return explode_kept(firsts, ["src"], F.col("user_ids"), "dst").distinct()
 
 
 def identity_components(log: DataFrame) -> DataFrame:
@@ -50,16 +56,18 @@ def identity_vertices(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame
     """
     recs = with_resolved_app_name(identified_records(log), app_dict).withColumn(
         "__rid", F.monotonically_increasing_id())
-    words = recs.select("__rid", F.explode(keyword_candidates()).alias("word"))
+    words = explode_kept(recs, ["__rid"], keyword_candidates(), "word")
     kept = (remove_stop_words(words, stop_words)
             .groupBy("__rid").agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("__kw")))
     joined = recs.join(kept, "__rid", "left")
     all_tags = F.concat(context_tags(), F.coalesce("__kw", F.array().cast("array<string>")))
     weighted = F.concat(
-        F.transform(all_tags, lambda t: F.struct(t.alias("tag"), F.lit(1).cast("bigint").alias("weight"))),
-        F.transform("user_ids", lambda t: F.struct(t.alias("tag"), F.lit(0).cast("bigint").alias("weight"))),
+        F.transform(all_tags, lambda t: _tag_weight(t, 1)),
+        F.transform("user_ids", lambda t: _tag_weight(t, 0)),
     )
-    rows = joined.select(weighted.alias("__payload"), F.posexplode("user_ids").alias("pos", "id"))
+    # Identified records always hold an id, so the outer explode adds no row;
+    # it spares the optimizer the filter a plain explode would infer.
+    rows = joined.select(weighted.alias("__payload"), F.posexplode_outer("user_ids").alias("pos", "id"))
     return rows.select("id", F.when(F.col("pos") == 0, F.col("__payload"))
                        .otherwise(F.array().cast(_TAG_STRUCT)).alias("tags"))
 
@@ -74,7 +82,7 @@ def unified_profiles(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame,
     already refreshed area cache that adds business-area tags.
     """
     recs = identified_records(log)
-    edges = recs.select(F.col("user_ids")[0].alias("src"), F.explode("user_ids").alias("dst")).distinct()
+    edges = identity_edges(log)
     comps = connected_components(edges)
     per_id = sum_weights(tagged_records(recs, app_dict, stop_words, ["user_id"], cache))
     keyed = per_id.join(comps.select(F.col("id").alias("user_id"), "component"), "user_id", "inner")

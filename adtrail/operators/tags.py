@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import log_with_defaults, non_blank, utf16_length
+from ..functions.text import explode_kept, log_with_defaults, non_blank, utf16_length
 from .app_dict import with_resolved_app_name
 from .geo import area_cache_refresh, areas_at_points, parsed_point, with_cells
 from .sizing import broadcast_if_small
@@ -121,7 +121,7 @@ def context_tags(name_col: str = "resolved_name") -> Column:
 
 def explode_tags(df: DataFrame, keys: Sequence[str], tags: Column) -> DataFrame:
     """One ``keys..., tag, weight`` row per element of an array of tags."""
-    return df.select(*keys, F.explode(tags).alias("tag")).withColumn("weight", _weight_one())
+    return explode_kept(df, keys, tags, "tag").withColumn("weight", _weight_one())
 
 
 def _single(log: DataFrame, tags: Column, keys: Sequence[str]) -> DataFrame:
@@ -167,7 +167,7 @@ def remove_stop_words(words_df: DataFrame, stop_words: DataFrame, word_col: str
 
 def tags_keywords(log: DataFrame, stop_words: DataFrame, keys: Sequence[str] = ("sessionid",)) -> DataFrame:
     """``K`` + each keyword of length 3 to 8 that is not a stop word; repeats count."""
-    words = log_with_defaults(log).select(*keys, F.explode(keyword_candidates()).alias("word"))
+    words = explode_kept(log_with_defaults(log), keys, keyword_candidates(), "word")
     kept = remove_stop_words(words, stop_words)
     return kept.select(*keys, F.concat(F.lit("K"), "word").alias("tag"), _weight_one().alias("weight"))
 
@@ -217,7 +217,7 @@ def tagged_records(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame, k
     """
     resolved = with_resolved_app_name(log, app_dict)
     context = explode_tags(resolved, keys, context_tags())
-    words = log.select(*keys, F.explode(keyword_candidates()).alias("word"))
+    words = explode_kept(log, keys, keyword_candidates(), "word")
     keywords = remove_stop_words(words, stop_words).select(
         *keys, F.concat(F.lit("K"), "word").alias("tag"), _weight_one().alias("weight"))
     out = context.unionByName(keywords)

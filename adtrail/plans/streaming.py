@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import table_path, work_path
+from ..session import is_folder, table_path, work_path
 from ..streaming.funnel_stream import published_report, start_funnel_stream
 
 
@@ -18,8 +18,13 @@ def funnel_stream(spark: SparkSession, tables_dir: str, publish_path: str | None
     """
     publish_path = publish_path or work_path(spark, "funnel-stream-out")
     checkpoint = checkpoint or work_path(spark, "funnel-stream-state")
-    query = start_funnel_stream(spark, table_path(tables_dir, "ad_log"), publish_path, checkpoint,
-                                available_now=True)
+    log_path = table_path(tables_dir, "ad_log")
+    if is_folder(spark, log_path):
+        query = start_funnel_stream(spark, log_path, publish_path, checkpoint, available_now=True)
+    else:
+        # A single-file table: watch its folder for files of that name only.
+        query = start_funnel_stream(spark, tables_dir, publish_path, checkpoint, available_now=True,
+                                    file_pattern=log_path.rsplit("/", 1)[-1])
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

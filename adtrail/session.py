@@ -26,6 +26,22 @@ ADAPTIVE_SETTINGS = {
 }
 
 
+# Runtime SQL settings the jobs apply to the session they run in. Log records
+# have 85 columns and the tag and id arrays are long expressions over them;
+# constraint propagation (inferring and re-checking filters through every
+# alias) then takes far longer to plan than the jobs take to run, so it is off.
+JOB_SQL_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Set :data:`JOB_SQL_SETTINGS` on the session (runtime settings only)."""
+    for key, value in JOB_SQL_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_name: str = "adtrail",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session for local runs and tests.
@@ -37,10 +53,11 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for key, value in {**ADAPTIVE_SETTINGS, **(extra or {})}.items():
+    for key, value in {**ADAPTIVE_SETTINGS, **JOB_SQL_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -89,7 +106,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read one Parquet table of a folder of tables."""
+    """Read one Parquet table of a folder of tables.
+
+    Jobs read their inputs through this function, which also applies
+    :data:`JOB_SQL_SETTINGS` to the session.
+    """
+    apply_job_settings(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -105,6 +127,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder on the file system Spark uses for it."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this library created in the same run (see :func:`work_path`).
 

@@ -33,9 +33,11 @@ def running_totals(stream: DataFrame, rules: str = "core") -> DataFrame:
 
 def start_funnel_stream(spark: SparkSession, source: str, publish_path: str, checkpoint: str,
                         rules: str = "core", max_files_per_trigger: int | None = None,
-                        available_now: bool = False) -> StreamingQuery:
-    """Start the running report over Parquet log files arriving in ``source``.
+                        available_now: bool = False, file_pattern: str | None = None) -> StreamingQuery:
+    """Start the running report over Parquet log files arriving in the folder ``source``.
 
+    ``file_pattern`` (a glob on file names) limits which files of the folder
+    are log files, for a folder that holds other tables too.
     ``publish_path`` receives the complete current totals after every batch;
     ``checkpoint`` holds progress and state and must be on shared storage on a
     cluster. With ``available_now`` the query processes what has arrived and
@@ -44,6 +46,8 @@ def start_funnel_stream(spark: SparkSession, source: str, publish_path: str, che
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     totals = running_totals(reader.parquet(source), rules)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
