@@ -33,12 +33,12 @@ def app_dict_join(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """Records with their dictionary names: ``sessionid, appid, appname, adappname``.
 
     An inner join on ``appid`` with every dictionary row whose name is not null;
-    the logged name plays no part.
+    the logged name plays no part. A null logged name reads as ''.
     """
     names = app_dict.where(F.col("appname").isNotNull()).select(
         "appid", F.col("appname").alias("adappname"))
     names, _ = broadcast_if_small(names)
-    return (log.select("sessionid", "appid", "appname")
+    return (log.select("sessionid", "appid", F.coalesce(F.col("appname"), F.lit("")).alias("appname"))
             .join(names, "appid", "inner")
             .select("sessionid", "appid", "appname", "adappname"))
 
