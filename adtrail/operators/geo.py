@@ -66,19 +66,26 @@ def area_lookup(log: DataFrame, cache: DataFrame) -> DataFrame:
     return cells.join(side, "geohash", "left").select("sessionid", "geohash", "areas")
 
 
+def cell_points(log: DataFrame) -> DataFrame:
+    """``geohash, long, lat``: each in-box cell with the smallest ``(long, lat)`` of its records.
+
+    The per-cell minimum is a partial aggregate, so a hot cell costs one row
+    per task before the exchange.
+    """
+    points = (with_cells(log).groupBy("geohash")
+              .agg(F.min(F.struct(F.col("long_d").alias("long"), F.col("lat_d").alias("lat"))).alias("p")))
+    return points.select("geohash", F.col("p.long").alias("long"), F.col("p.lat").alias("lat"))
+
+
 def area_cache_misses(log: DataFrame, cache: DataFrame) -> DataFrame:
     """Cells of in-box records that need a lookup: ``geohash, long, lat``.
 
     A cell misses when it has no cache row or its areas are null or ``[]``.
     The point of each miss is the smallest ``(long, lat)`` among the cell's
-    records. The per-cell minimum is a partial aggregate, so a hot cell costs
-    one row per task before the exchange.
+    records.
     """
-    points = (with_cells(log).groupBy("geohash")
-              .agg(F.min(F.struct(F.col("long_d").alias("long"), F.col("lat_d").alias("lat"))).alias("p")))
     filled = cache.where(F.size("areas") > F.lit(0)).select("geohash")
-    return (points.join(filled, "geohash", "left_anti")
-            .select("geohash", F.col("p.long").alias("long"), F.col("p.lat").alias("lat")))
+    return cell_points(log).join(filled, "geohash", "left_anti")
 
 
 def areas_at_points(responses: DataFrame) -> DataFrame:
@@ -100,10 +107,22 @@ def area_cache_refresh(log: DataFrame, cache: DataFrame, responses: DataFrame) -
     geocoded at its representative point, sorted by code point, or ``[]`` when
     no response for the point succeeds. Running it again over its own output
     only revisits cells that are still empty.
+
+    One full outer join of the cache with the log's cells decides, per cell,
+    whether it is kept or looked up, so the log is scanned once. Geocoded
+    points are keyed by their own cell as well as the point: rows that need no
+    lookup then carry a null point but still spread over partitions by cell.
     """
-    misses = area_cache_misses(log, cache)
-    found = areas_at_points(responses)
-    filled_misses = (misses.join(found, ["long", "lat"], "left")
-                     .select("geohash", F.coalesce("areas", _empty_areas()).alias("areas")))
-    kept = cache.join(misses.select("geohash"), "geohash", "left_anti").select("geohash", "areas")
-    return kept.unionByName(filled_misses)
+    cells = (cache.select("geohash", F.col("areas").alias("__cached"))
+             .join(cell_points(log), "geohash", "full_outer"))
+    filled = F.coalesce(F.size("__cached") > F.lit(0), F.lit(False))
+    miss = F.col("long").isNotNull() & ~filled
+    cells = cells.select("geohash", "__cached", miss.alias("__miss"),
+                         F.when(miss, F.col("long")).alias("__long"), F.when(miss, F.col("lat")).alias("__lat"))
+    found = with_geohash8(areas_at_points(responses), "long", "lat", "__cell").select(
+        "__cell", F.col("long").alias("__flong"), F.col("lat").alias("__flat"), F.col("areas").alias("__found"))
+    key = ((F.col("geohash") == F.col("__cell")) & (F.col("__long") == F.col("__flong"))
+           & (F.col("__lat") == F.col("__flat")))
+    looked_up = cells.join(found, key, "left")
+    areas = F.when(F.col("__miss"), F.coalesce("__found", _empty_areas())).otherwise(F.col("__cached"))
+    return looked_up.select("geohash", areas.alias("areas"))
