@@ -16,6 +16,7 @@ also appears as a tag of weight 0.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,21 +46,39 @@ def identity_components(log: DataFrame) -> DataFrame:
     return connected_components(identity_edges(log))
 
 
+def with_record_key(log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add key columns that name each record the same way on every evaluation.
+
+    For a file scan the key is the file and the row's position in it (the
+    scan's ``_metadata``), so recomputing a lost partition, or reading the log
+    twice in one plan, gives every row the same key. Other inputs get a
+    generated id and are stored to the checkpoint folder, which fixes the id
+    for every later read.
+    """
+    try:
+        keyed = (log.withColumn("__file", F.col("_metadata.file_path"))
+                 .withColumn("__row", F.col("_metadata.row_index")))
+        keyed.schema
+        return keyed, ["__file", "__row"]
+    except AnalysisException:
+        return log.withColumn("__row", F.monotonically_increasing_id()).checkpoint(eager=True), ["__row"]
+
+
 def identity_vertices(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``id, tags``: one vertex row per id per identified record.
 
     The first id carries the record's tags (without business areas), weight 1
     each with repeats kept, followed by every id of the record as a weight-0
     tag; the other ids carry ``[]``. Keyword tags need the stop-word join, so
-    they are regrouped per record by a record key assigned right after the
-    scan (a deterministic function of the input split and row position).
+    they are regrouped per record by a stable record key (see
+    :func:`with_record_key`).
     """
-    recs = with_resolved_app_name(identified_records(log), app_dict).withColumn(
-        "__rid", F.monotonically_increasing_id())
-    words = explode_kept(recs, ["__rid"], keyword_candidates(), "word")
+    keyed, key = with_record_key(log)
+    recs = with_resolved_app_name(identified_records(keyed), app_dict)
+    words = explode_kept(recs, key, keyword_candidates(), "word")
     kept = (remove_stop_words(words, stop_words)
-            .groupBy("__rid").agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("__kw")))
-    joined = recs.join(kept, "__rid", "left")
+            .groupBy(*key).agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("__kw")))
+    joined = recs.join(kept, key, "left")
     all_tags = F.concat(context_tags(), F.coalesce("__kw", F.array().cast("array<string>")))
     weighted = F.concat(
         F.transform(all_tags, lambda t: _tag_weight(t, 1)),
