@@ -19,6 +19,7 @@ from ..functions.measures import (
 )
 from ..functions.text import log_with_defaults
 from .app_dict import PLACEHOLDER_APP_NAME, app_dict_dedup
+from .sizing import broadcast_if_small
 
 
 def record_measures(log: DataFrame, rules: str) -> DataFrame:
@@ -128,9 +129,13 @@ DIMENSION_BLOCKS = ("location", "carrier", "network", "device_type", "os", "medi
 def funnel_all_dimensions(log: DataFrame, app_dict: DataFrame, rules: str = "core") -> DataFrame:
     """All six reports in one result: ``dimension, key1, key2`` and the measures.
 
-    One scan and one grouping-sets aggregation produce the five dictionary-free
-    blocks and the per-app partial sums; only the per-app rows meet the
-    dictionary before the media block is merged. Single-key blocks use '' as key2.
+    The plan is a single line with no branches, so the log is scanned once:
+    one grouping-sets aggregation gives the partial sums of the five
+    dictionary-free blocks and of each ``(appid, appname)``; every row is then
+    labelled with its block and keys; the dictionary joins only the media rows
+    whose logged name is the placeholder; and a last aggregation merges the
+    media rows by resolved name (the other blocks already have one row per
+    key). Single-key blocks use '' as key2.
     """
     log = log_with_defaults(log).select(
         "provincename", "cityname", "appid", "appname",
@@ -142,35 +147,40 @@ def funnel_all_dimensions(log: DataFrame, app_dict: DataFrame, rules: str = "cor
                              "iswin", "adorderid", "winprice", "adpayment")],
     )
     order = ["provincename", "cityname", "pname", "net_type", "devicetypes", "clientname", "appid", "appname"]
-    sets = [["provincename", "cityname"], ["pname"], ["net_type"], ["devicetypes"], ["clientname"],
-            ["appid", "appname"]]
-    grouped = (log.groupingSets(sets, *order)
-               .agg(F.grouping_id().alias("gid"), *partial_measure_aggs(rules)))
-    # Key columns of each dictionary-free block; key2 is '' for single-key blocks.
+    # Key columns of each block; the media keys are resolved to a name below.
     blocks = {
         "location": ["provincename", "cityname"],
         "carrier": ["pname"],
         "network": ["net_type"],
         "device_type": ["devicetypes"],
         "os": ["clientname"],
+        "media": ["appid", "appname"],
     }
+    grouped = (log.groupingSets(list(blocks.values()), *order)
+               .agg(F.grouping_id().alias("gid"), *partial_measure_aggs(rules)))
 
-    def rows_of(present: list[str]) -> DataFrame:
-        gid = sum(1 << (len(order) - 1 - i) for i, c in enumerate(order) if c not in present)
-        return grouped.where(F.col("gid") == F.lit(gid))
+    def gid_of(present: list[str]) -> int:
+        return sum(1 << (len(order) - 1 - i) for i, c in enumerate(order) if c not in present)
 
-    out = None
+    dimension = key1 = key2 = None
     for name, keys in blocks.items():
-        key2 = F.col(keys[1]) if len(keys) > 1 else F.lit("")
-        part = rows_of(keys).select(
-            F.lit(name).alias("dimension"), F.col(keys[0]).alias("key1"), key2.alias("key2"), *MEASURES)
-        out = part if out is None else out.unionByName(part)
-    per_app = rows_of(["appid", "appname"]).select("appid", "appname", *MEASURES)
-    media = (resolve_app_partials(per_app, app_dict)
-             .where(F.col("resolved_name").isNotNull())
-             .groupBy(F.col("resolved_name").alias("key1"))
-             .agg(*merge_measure_aggs())
-             .select(F.lit("media").alias("dimension"), "key1", F.lit("").alias("key2"), *MEASURES))
-    out = out.unionByName(media)
-    return out.select("dimension", "key1", "key2", *finish_measure_columns(rules))
+        cond = F.col("gid") == F.lit(gid_of(keys))
+        first = F.col(keys[0]) if name != "media" else F.col("appname")
+        second = F.col(keys[1]) if name == "location" else F.lit("")
+        dimension = F.when(cond, F.lit(name)) if dimension is None else dimension.when(cond, F.lit(name))
+        key1 = F.when(cond, first) if key1 is None else key1.when(cond, first)
+        key2 = F.when(cond, second) if key2 is None else key2.when(cond, second)
+    labelled = grouped.select(dimension.alias("dimension"), key1.alias("key1"), key2.alias("key2"),
+                              "appid", *MEASURES)
 
+    names = app_dict_dedup(app_dict).select(
+        F.col("appid").alias("__dict_appid"), F.col("appname").alias("__dict_name"))
+    names, _ = broadcast_if_small(names)
+    is_media = F.col("dimension") == F.lit("media")
+    placeholder = is_media & (F.col("key1") == F.lit(PLACEHOLDER_APP_NAME))
+    joined = labelled.join(names, placeholder & (F.col("appid") == F.col("__dict_appid")), "left")
+    resolved = F.when(placeholder, F.col("__dict_name")).otherwise(F.col("key1"))
+    merged = (joined.select("dimension", resolved.alias("key1"), "key2", *MEASURES)
+              .where(F.col("key1").isNotNull())
+              .groupBy("dimension", "key1", "key2").agg(*merge_measure_aggs()))
+    return merged.select("dimension", "key1", "key2", *finish_measure_columns(rules))
