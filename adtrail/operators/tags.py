@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import explode_kept, log_with_defaults, non_blank, utf16_length
 from .app_dict import with_resolved_app_name
-from .geo import area_cache_refresh, areas_at_points, parsed_point, with_cells
+from ..functions.geohash import with_geohash8
+from .geo import area_cache_refresh, areas_at_points, in_box, parsed_point, with_cells
 from .sizing import broadcast_if_small
 
 # Province or city placeholder ("unknown") that gets no location tag.
@@ -211,9 +212,63 @@ def tagged_records(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame, k
                    cache: DataFrame | None = None) -> DataFrame:
     """Bag union of all tags of each record: ``keys..., tag, weight``, before any aggregation.
 
-    ``log`` must already hold ``keys``. Context tags (including the app) and
-    keyword tags come from one pass over the records; business-area tags are
-    added when ``cache`` (an already refreshed area cache) is given.
+    ``log`` must already hold ``keys``. Business-area tags are added when
+    ``cache`` (an already refreshed area cache) is given. When the stop list
+    and the cell-area table pass the broadcast size check, the log is read
+    once (:func:`tagged_records_one_scan`); otherwise context, keyword and
+    area tags are built as separate branches, each joining its side table by
+    shuffle (:func:`tagged_records_by_kind`).
+    """
+    stops = stop_words.select(F.col("word").alias("__stop")).distinct()
+    stops, stops_small = broadcast_if_small(stops)
+    cells, cells_small = None, True
+    if cache is not None:
+        cells, cells_small = broadcast_if_small(cell_area_tags(cache))
+    if stops_small and cells_small:
+        return tagged_records_one_scan(log, app_dict, stops, keys, cells)
+    return tagged_records_by_kind(log, app_dict, stop_words, keys, cache)
+
+
+def tagged_records_one_scan(log: DataFrame, app_dict: DataFrame, stops: DataFrame, keys: Sequence[str],
+                            cells: DataFrame | None = None) -> DataFrame:
+    """All tags of each record from a single read of the log.
+
+    Each record yields typed items: its context tags (kind 0), its keyword
+    candidates (kind 1) and, for in-box records when ``cells`` is given, its
+    geohash cell (kind 2). One explode turns them into rows; keyword rows that
+    equal a stop word (``stops.__stop``) are dropped and cell rows become the
+    cell's area tags (``cells``: ``geohash, tag``). Both side tables are
+    expected to be broadcast, so the item rows are never shuffled for them.
+    """
+    def item(kind: int):
+        return lambda v: F.named_struct(F.lit("k"), F.lit(kind), F.lit("v"), v)
+
+    records = with_resolved_app_name(log, app_dict)
+    parts = [F.transform(context_tags(), item(0)), F.transform(keyword_candidates(), item(1))]
+    if cells is not None:
+        records = with_geohash8(parsed_point(records), "long_d", "lat_d", "__cell")
+        parts.append(F.array(item(2)(F.when(in_box(), F.col("__cell")))))
+    items = explode_kept(records, keys, F.concat(*parts), "__item")
+    rows = items.select(*keys, F.col("__item.k").alias("__k"), F.col("__item.v").alias("__v")).where(
+        F.col("__v").isNotNull())
+    rows = rows.join(stops, (F.col("__k") == F.lit(1)) & (F.col("__v") == F.col("__stop")), "left_anti")
+    tag = F.when(F.col("__k") == F.lit(0), F.col("__v")).when(
+        F.col("__k") == F.lit(1), F.concat(F.lit("K"), F.col("__v")))
+    if cells is not None:
+        areas = cells.select(F.col("geohash").alias("__area_cell"), F.col("tag").alias("__area"))
+        rows = rows.join(areas, (F.col("__k") == F.lit(2)) & (F.col("__v") == F.col("__area_cell")), "left")
+        tag = tag.otherwise(F.col("__area"))
+    return (rows.select(*keys, tag.alias("tag")).where(F.col("tag").isNotNull())
+            .withColumn("weight", _weight_one()))
+
+
+def tagged_records_by_kind(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame, keys: Sequence[str],
+                           cache: DataFrame | None = None) -> DataFrame:
+    """All tags of each record as a union of context, keyword and area tag branches.
+
+    Each branch reads only the log columns it needs and joins only its own
+    rows to its side table, so it also suits side tables too large to
+    broadcast.
     """
     resolved = with_resolved_app_name(log, app_dict)
     context = explode_tags(resolved, keys, context_tags())

@@ -62,3 +62,17 @@ def test_business_direct_tags(spark, sf001):
             expected[(r.sessionid, "BN" + name)] += 1
     got = Counter((r.sessionid, r.tag) for r in tags.tags_business_direct(log, responses).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_one_scan_tags_equal_tags_by_kind(spark, request, tables, scratch):
+    tables_dir = request.getfixturevalue(tables)
+    log, app_dict, words = _tables(spark, tables_dir)
+    geo.area_cache_refresh(log, read_table(spark, tables_dir, "area_cache"),
+                           read_table(spark, tables_dir, "geo_responses")).write.parquet(scratch + "/cache")
+    cache = spark.read.parquet(scratch + "/cache")
+    recs = identity.identified_records(log)
+    stops = words.select(words.word.alias("__stop")).distinct()
+    one = tags.tagged_records_one_scan(recs, app_dict, stops, ["user_id"], tags.cell_area_tags(cache))
+    by_kind = tags.tagged_records_by_kind(recs, app_dict, words, ["user_id"], cache)
+    assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in by_kind.collect())
