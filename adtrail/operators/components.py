@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     # The input pairs are stored first: later steps then plan over a plain
     # scan, however large the expression that derived the edges.
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint(eager=True)
-    e = _canonical(pairs).checkpoint(eager=True)
+    e = _canonical(pairs)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
