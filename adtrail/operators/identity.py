@@ -91,6 +91,25 @@ def identity_vertices(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame
                        .otherwise(F.array().cast(_TAG_STRUCT)).alias("tags"))
 
 
+def component_attach(components: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``component, id, tags``: each vertex row with the component of its id.
+
+    ``components`` is ``id, component`` (one row per id) and ``vertices`` is
+    ``id, tags`` (any number of rows per id). Vertices whose id has no
+    component label themselves. The join is by id; a hot id's many vertex
+    rows meet a single label row, which adaptive execution splits if skewed.
+    """
+    joined = vertices.join(components.select("id", "component"), "id", "left")
+    return joined.select(F.coalesce("component", "id").alias("component"), "id", "tags")
+
+
+def profiles_from_vertices(attached: DataFrame) -> DataFrame:
+    """``component, tag, weight``: the tags of attached vertices summed per component."""
+    tags = explode_kept(attached, ["component"], F.col("tags"), "__t")
+    return sum_weights(tags.select("component", F.col("__t.tag").alias("tag"), F.col("__t.weight").alias("weight")),
+                       ("component", "tag"))
+
+
 def unified_profiles(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame,
                      cache: DataFrame | None = None) -> DataFrame:
     """``component, tag, weight``: every record's tags summed per person.

@@ -22,6 +22,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def log_sql(spark: SparkSession, log_path: str, query: str, view: str = "log") -> DataFrame:
+    """Run a Spark SQL query over the stored Parquet log, visible to it as ``view``.
+
+    The view is a session-scoped temporary view; the query is planned by
+    Spark like any DataFrame job, so filters and column selection reach the
+    Parquet scan.
+    """
+    spark.read.parquet(log_path).createOrReplaceTempView(view)
+    return spark.sql(query)
+
+
 def log_parse(lines: DataFrame) -> DataFrame:
     """Split comma-delimited log lines into the 85 typed log columns.
 
