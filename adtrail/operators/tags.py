@@ -22,7 +22,7 @@ from ..functions.text import explode_kept, log_with_defaults, non_blank, utf16_l
 from .app_dict import with_resolved_app_name
 from ..functions.geohash import with_geohash8
 from .geo import area_cache_refresh, areas_at_points, in_box, parsed_point, with_cells
-from .sizing import broadcast_if_small
+from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Province or city placeholder ("unknown") that gets no location tag.
 UNKNOWN_PLACE = "未知"
@@ -180,10 +180,11 @@ def cell_area_tags(cache: DataFrame) -> DataFrame:
                         .alias("tag"))
 
 
-def business_area_tags(log: DataFrame, cache: DataFrame, keys: Sequence[str]) -> DataFrame:
+def business_area_tags(log: DataFrame, cache: DataFrame, keys: Sequence[str],
+                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Area tags (no prefix) of in-box records from an already refreshed cache."""
     cells = with_cells(log).select(*keys, "geohash")
-    side, _ = broadcast_if_small(cell_area_tags(cache))
+    side, _ = broadcast_if_small(cell_area_tags(cache), broadcast_rows)
     return cells.join(side, "geohash", "inner").select(*keys, "tag", _weight_one().alias("weight"))
 
 
@@ -209,23 +210,29 @@ def tags_business_direct(log: DataFrame, responses: DataFrame, keys: Sequence[st
 
 
 def tagged_records(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame, keys: Sequence[str],
-                   cache: DataFrame | None = None) -> DataFrame:
+                   cache: DataFrame | None = None, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Bag union of all tags of each record: ``keys..., tag, weight``, before any aggregation.
 
     ``log`` must already hold ``keys``. Business-area tags are added when
-    ``cache`` (an already refreshed area cache) is given. When the stop list
-    and the cell-area table pass the broadcast size check, the log is read
-    once (:func:`tagged_records_one_scan`); otherwise context, keyword and
-    area tags are built as separate branches, each joining its side table by
-    shuffle (:func:`tagged_records_by_kind`).
+    ``cache`` (an already refreshed area cache) is given. The plan depends on
+    which side tables pass the broadcast size check (``broadcast_rows``):
+
+    * stop list and cell-area table both small: the log is read once
+      (:func:`tagged_records_one_scan`);
+    * only the stop list small: context and keyword tags in one read, area
+      tags from a second read joined to the cache by shuffle;
+    * neither: separate branches per kind of tag (:func:`tagged_records_by_kind`).
     """
     stops = stop_words.select(F.col("word").alias("__stop")).distinct()
-    stops, stops_small = broadcast_if_small(stops)
+    stops, stops_small = broadcast_if_small(stops, broadcast_rows)
     cells, cells_small = None, True
     if cache is not None:
-        cells, cells_small = broadcast_if_small(cell_area_tags(cache))
+        cells, cells_small = broadcast_if_small(cell_area_tags(cache), broadcast_rows)
     if stops_small and cells_small:
         return tagged_records_one_scan(log, app_dict, stops, keys, cells)
+    if stops_small:
+        return (tagged_records_one_scan(log, app_dict, stops, keys)
+                .unionByName(business_area_tags(log, cache, keys, broadcast_rows)))
     return tagged_records_by_kind(log, app_dict, stop_words, keys, cache)
 
 

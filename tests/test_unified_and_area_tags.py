@@ -76,3 +76,16 @@ def test_one_scan_tags_equal_tags_by_kind(spark, request, tables, scratch):
     one = tags.tagged_records_one_scan(recs, app_dict, stops, ["user_id"], tags.cell_area_tags(cache))
     by_kind = tags.tagged_records_by_kind(recs, app_dict, words, ["user_id"], cache)
     assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in by_kind.collect())
+
+
+def test_every_tagging_plan_gives_the_same_tags(spark, sf001, scratch):
+    log, app_dict, words = _tables(spark, sf001)
+    geo.area_cache_refresh(log, read_table(spark, sf001, "area_cache"),
+                           read_table(spark, sf001, "geo_responses")).write.parquet(scratch + "/cache")
+    cache = spark.read.parquet(scratch + "/cache")
+    recs = identity.identified_records(log)
+    n_stops = words.distinct().count()
+    assert n_stops < tags.cell_area_tags(cache).count()
+    results = [Counter(tuple(r) for r in tags.tagged_records(recs, app_dict, words, ["user_id"], cache, rows).collect())
+               for rows in (10 ** 6, n_stops, 0)]
+    assert results[0] == results[1] == results[2]
