@@ -16,6 +16,7 @@ def _line(n_fields: int = 85, **values) -> str:
 
 
 def test_log_parse_keeps_full_lines_only(spark):
+    # Made-up log lines, some deliberately short or malformed.
     lines = [
         _line(sessionid="s1", provincename="北京市", cityname="", requestmode="1", winprice="2.5"),
         _line(90, sessionid="s2", adorderid="abc", winprice=" 1.25 "),  # extra fields are ignored
