@@ -8,22 +8,34 @@ Text ingest turns a field that does not parse into 0 (integers) or 0.0
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .text import java_trim
 
-# Optional sign and ASCII digits only: ' 1', '1.0' and full-width digits do not parse.
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+# Optional sign and digits, to the very end of the text (``\z``: a trailing line
+# break does not match): ' 1', '1.0' and '1\r' do not parse.
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+
+# Integer.parseInt reads any decimal digit of the Basic Multilingual Plane
+# (full-width, Arabic-Indic, Devanagari, ...) by its digit value. These are the
+# characters of Unicode category Nd below U+10000 and their ASCII digits.
+_BMP_DIGITS = "".join(chr(c) for c in range(0x10000) if unicodedata.category(chr(c)) == "Nd")
+_ASCII_OF_BMP_DIGITS = "".join(str(unicodedata.digit(ch)) for ch in _BMP_DIGITS)
 
 # Java's decimal floating literal after trimming: optional sign, NaN, Infinity or
 # digits with an optional fraction and exponent, then an optional f/F/d/D suffix.
-_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)\z"
 
 
 def java_int(col: Column | str) -> Column:
-    """Parse a 32-bit integer; anything else, including overflow, gives 0."""
-    c = F.col(col) if isinstance(col, str) else col
+    """Parse a 32-bit integer; anything else, including overflow, gives 0.
+
+    Decimal digits of other scripts count by their value, as in Java.
+    """
+    c = F.translate(F.col(col) if isinstance(col, str) else col, _BMP_DIGITS, _ASCII_OF_BMP_DIGITS)
     parsed = F.when(c.rlike(_INT_PATTERN), c.try_cast("int"))
     return F.coalesce(parsed, F.lit(0))
 

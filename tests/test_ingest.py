@@ -52,3 +52,20 @@ def test_json_fields_reads_every_line(spark):
         ("广东省", "深圳市"), ("广东省", " 广州市 "), ("12", '{"a":[1,2]}'), (None, None),
         (None, None), (None, None), (None, None), ("广东省", "深圳市"),
     ], key=repr)
+
+
+def test_java_number_rules(spark):
+    from adtrail.functions.numbers import java_double, java_int
+
+    # Made-up field texts with Java's parseInt / parseDouble results.
+    cases = [
+        (" 1", 0, 1.0), ("+1", 1, 1.0), ("1.0", 0, 1.0), ("2147483648", 0, 2147483648.0),
+        ("-2147483648", -2147483648, -2147483648.0), ("１", 1, 0.0), ("١٢", 12, 0.0), ("1d", 0, 1.0),
+        ("inf", 0, 0.0), ("nan", 0, 0.0), ("Infinity", 0, float("inf")), ("1\r", 0, 1.0), (" 2.5 ", 0, 2.5),
+        ("1e3", 0, 1000.0), (".5", 0, 0.5), ("0x10", 0, 0.0), ("", 0, 0.0), ("+", 0, 0.0),
+    ]
+    df = spark.createDataFrame([(v,) for v, _, _ in cases], "v string")
+    got = {r.v: (r.i, r.d) for r in df.select("v", java_int("v").alias("i"), java_double("v").alias("d")).collect()}
+    assert got == {v: (i, d) for v, i, d in cases}
+    nan = spark.createDataFrame([("NaN",)], "v string").select(java_double("v").alias("d")).first().d
+    assert nan != nan
