@@ -37,15 +37,16 @@ def log_parse(lines: DataFrame) -> DataFrame:
     """Split comma-delimited log lines into the 85 typed log columns.
 
     Every comma separates fields, empty fields are kept and there is no
-    quoting. Lines with fewer than 85 fields are dropped and extra fields are
-    ignored; a line that is shorter than 85 characters (such as 84 bare commas)
-    is dropped as well. String fields are kept exactly as written. Integer and
+    quoting. A line splits into at most as many fields as it has characters.
+    Lines with fewer than 85 fields are dropped and extra fields are ignored. String fields are kept exactly as written. Integer and
     double fields follow Java's parsing rules and become 0 or 0.0 when they do
     not parse (see :mod:`adtrail.functions.numbers`).
     """
-    fields = F.split(F.col("value"), ",", -1)
-    parts = lines.select(fields.alias("f"), F.length("value").alias("n")).where(
-        (F.size("f") >= F.lit(LOG_FIELD_COUNT)) & (F.col("n") >= F.lit(LOG_FIELD_COUNT)))
+    # At most as many fields as the line has characters, the last one holding
+    # the rest of the line: a line of 84 bare commas is dropped, and a line of
+    # 85 commas keeps ',' in its last field.
+    fields = F.split(F.col("value"), ",", F.length("value"))
+    parts = lines.select(fields.alias("f")).where(F.size("f") >= F.lit(LOG_FIELD_COUNT))
     return log_coerce(parts.select(*[F.col("f")[i].alias(f.name) for i, f in enumerate(LOG_SCHEMA.fields)]))
 
 

@@ -34,6 +34,14 @@ def test_log_parse_keeps_full_lines_only(spark):
     assert rows["s3"].requestmode == 7 and rows["s3"].processnode == -3 and rows["s3"].iseffective == 0
 
 
+def test_log_parse_lines_of_bare_commas(spark):
+    # Made-up lines holding only commas: as many fields as characters at most.
+    lines = spark.createDataFrame([("," * 84,), ("," * 85,), ("," * 86,)], "value string")
+    got = log_parse(lines).collect()
+    assert len(got) == 2
+    assert all(r.mediatype == 0 and r.sessionid == "" for r in got)
+
+
 def test_json_fields_reads_every_line(spark):
     # Made-up JSON log lines, some of them deliberately broken.
     lines = [
