@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import identity, profiles
-from ..session import read_table, work_path
+from ..session import ensure_checkpoint_dir, read_table, work_path
 from ..sources import ingest, sinks
 from .tagging import _refreshed_cache
 
@@ -41,8 +41,14 @@ def unified_profile_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unified profiles of the 20 persons with the lowest component labels."""
-    return profiles.profile_preview(unified_profile_job(spark, tables_dir), 20)
+    """The unified profiles of the 20 persons with the lowest component labels.
+
+    The preview reads the profiles twice (to choose the persons, then to keep
+    their rows), so the profiles are stored once in the checkpoint folder
+    instead of being computed twice.
+    """
+    ensure_checkpoint_dir(spark)
+    return profiles.profile_preview(unified_profile_job(spark, tables_dir).checkpoint(eager=True), 20)
 
 
 def record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
