@@ -15,9 +15,12 @@ and ranks the pieces of each length, and places every piece by its rank.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 WEIGHTS = (1.0, 0.01, 0.01)
 # Pieces per bucket when pieces of one length are ranked.
 BUCKET_ROWS = 50_000
+# Distinct words whose ids a Python worker keeps, about 150 bytes each.
+CACHED_WORDS = 1_000_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -43,19 +48,55 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+class WordIds:
+    """The ids of words met so far, each encoded once, until there are ``most`` of them."""
+
+    def __init__(self, tokenizer, most: int = CACHED_WORDS):
+        self.tokenizer, self.most = tokenizer, most
+        self.clear()
+
+    def clear(self) -> None:
+        self.known, self.first, self.size, self.ids = {}, array("q"), array("q"), array("I")
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each word start, how many there are, and all ids."""
+        if len(self.known) > self.most:
+            self.clear()
+        new = [w for w in words if w not in self.known]
+        for at in range(0, len(new), 10_000):
+            part = new[at: at + 10_000]
+            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = len(self.first)
+                self.first.append(len(self.ids))
+                self.size.append(len(coded.ids))
+                self.ids.extend(coded.ids)
+        own = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return np.array(self.first, np.int64)[own], np.array(self.size, np.int64)[own], np.array(self.ids, np.uint32)
+
+
+def worker_cache(model: str) -> WordIds:
+    """The words this Python worker has encoded, also by earlier tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import tokenizers
+
+    kept = sys.modules.setdefault("adtrail_worker_cache", ModuleType("adtrail_worker_cache"))
+    key = zlib.crc32(model.encode())
+    if getattr(kept, "key", None) != key:
+        kept.key, kept.words = key, WordIds(tokenizers.Tokenizer.from_str(model))
+    return kept.words
+
+
+def token_ids(texts: pa.Array, word_ids) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and where each text starts in it (one entry more than texts).
 
     The tokenizer drops white space, so ids of a text are those of its words one
-    after the other, and each distinct word is encoded once.
+    after the other.
     """
     codes, starts, words = coded_words(texts)
-    coded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-    size = np.fromiter((len(w.ids) for w in coded), np.int64, len(coded))
-    ids = np.fromiter((i for w in coded for i in w.ids), np.uint32, int(size.sum()))
-    first, wanted = (np.cumsum(size) - size)[codes], size[codes]
-    ends = np.cumsum(wanted)
-    flat = ids[np.repeat(first - (ends - wanted), wanted) + np.arange(int(wanted.sum()))]
+    first, size, ids = word_ids(words.to_pylist())
+    first, size = first[codes], size[codes]
+    ends = np.cumsum(size)
+    flat = ids[np.repeat(first - (ends - size), size) + np.arange(int(size.sum()))]
     return flat, np.concatenate([[0], ends])[starts]
 
 
@@ -69,13 +110,10 @@ def pieces(docs: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
+        word_ids = worker_cache(shared.value)
         for batch in batches:
-            for part in slices(batch, "text", 32 << 20):
-                flat, starts = token_ids(part.column("text"), tokenizer)
+            for part in slices(batch, "text", 8 << 20):
+                flat, starts = token_ids(part.column("text"), word_ids)
                 rows = []
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
                     ids = np.append(flat[a:b], np.uint32(END_ID)).astype("<u4")

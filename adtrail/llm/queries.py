@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language_id, mixing, packing, simhash
+from . import exact_dedup, html_extraction, language_id, lm_scoring, mixing, packing, quality_rules, repeated_passages, secret_scan, simhash
 from .common import read
 
 
@@ -40,3 +40,31 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing.pack(read(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count repetition and symbols in every document and say which to keep."""
+    return quality_rules.judge(read(spark, tables_dir, "documents"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passwords, keys and other secrets in every document."""
+    found = secret_scan.scan(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a word-pair model of all documents."""
+    return lm_scoring.score(read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    found = html_extraction.extract(read(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages that repeat earlier text from every document."""
+    found = repeated_passages.remove_repeats(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
