@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,6 +63,16 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes[filled], starts, coded.dictionary
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are over.
+
+    It does so once the driver has collected the objects that stand for them, which on a
+    driver with memory to spare may not happen before the job ends.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """The rows of ``docs`` whose keys appear in ``chosen``, one row per key, with the columns of ``docs``.
 

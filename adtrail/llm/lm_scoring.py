@@ -1,42 +1,59 @@
-"""Language-model scores by stupid backoff, computed relationally.
+"""Language-model scores by stupid backoff, from count tables joined to exploded word pairs.
 
-Documents are exploded into pairs of neighbouring words. Two count tables over the whole
-corpus, of words and of pairs, are partitioned by hash and joined to them:
+Documents are exploded into pairs of neighbouring words, v and w, and scored by counts over
+the whole corpus:
 
-    S(w | v) = n(v w) / n(v)               if the pair v w occurs often enough
+    S(w | v) = n(v w) / n(v)               if the pair occurs often enough
              = BACKOFF * n(w) / N          otherwise
 
 Scores are logarithms, summed per document. A pair counts from ``min_count``
 occurrences on, so no text is predicted by itself alone.
 
-Words are known by a 64-bit hash. Pairs are shuffled once, by their first word: the count
-table is aggregated from the partitions that it is then joined to. The few words that
-make up a large share of all text are spread by their second word, too, and
-their own counts are joined as a table of bounded size.
+Words are known by a 64-bit hash. Pairs are partitioned by the hash of their first word:
+each partition counts its pairs and joins the counts back to them. Pairs that are too
+rare go on, partitioned by their second word, to meet the table of word counts. The few
+words that make up a large share of all text are in a table of bounded size that every
+task has. Their pairs are spread by the second word, so no partition gets them all.
+
+Pairs travel as blocks, one row per task, partition and stretch of text, since a row per
+pair would take several times the space and time. They are handled in ``ROUNDS`` parts, of
+which only one is on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .common import coded_words, slices
+from .common import coded_words, free_shuffles, slices
 
 BACKOFF = 0.4
 MIN_COUNT = 2
 # Words with at least this share of all words are frequent, so there are 1 / FREQUENT of them at most.
 FREQUENT = 0.002
-# Partitions that the pairs of one frequent word are spread over.
-SPREAD = 64
-PAIRS = "doc_id long, before long, word long"
+ROUNDS = 2
+# Pairs that one partition holds.
+PARTITION_PAIRS = 1_500_000
+NO_ID = -(2 ** 63)
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, all lowest bytes first and so on, which compresses well for sorted or small values."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The values that :func:`packed` took."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def word_keys(words: pa.Array) -> np.ndarray:
@@ -61,55 +78,139 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs(docs: DataFrame) -> DataFrame:
-    """One row per word of a document with the word before it, 0 at the start."""
+class Frequent:
+    """Counts of the frequent words, 0 for all others."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        order = np.argsort(words)
+        self.words, self.counts = np.append(words[order], np.iinfo(np.int64).max), np.append(counts[order], 0)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.words, keys)
+        return np.where(self.words[at] == keys, self.counts[at], 0)
+
+
+def blocks(doc: np.ndarray, part: np.ndarray, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Cut rows into one block per part, each sorted by its first column."""
+    order = np.lexsort((first, part))
+    doc, part, first, second = doc[order], part[order], first[order], second[order]
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield int(part[a]), packed(doc[a:b]), packed(first[a:b]), second[a:b].tobytes()
+
+
+def _table(rows: list[tuple[int, bytes, bytes, bytes]]) -> dict:
+    columns = list(zip(*rows)) or [()] * 4
+    return {"part": pa.array(columns[0], pa.int64()), **{
+        name: pa.array(c, pa.binary()) for name, c in zip(("doc", "first", "second"), columns[1:])}}
+
+
+BLOCKS = "part long, doc binary, first binary, second binary"
+SCORED = -1
+
+
+def _pairs(docs: DataFrame, frequent, parts: int, rounds: int, turn: int) -> DataFrame:
+    """Blocks of (document, word before, word) by part; the word before a text's first one is 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = Frequent(*frequent.value)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
-                codes, starts, words = coded_words(part.column("text"))
+            for text in slices(batch, "text", 24 << 20):
+                codes, starts, words = coded_words(text.column("text"))
                 word = word_keys(words)[codes]
-                before = np.concatenate([[0], word[:-1]])[: len(word)]
+                before = np.concatenate([np.zeros(1, np.int64), word[:-1]])[: len(word)]
                 before[starts[:-1][np.diff(starts) > 0]] = 0
-                order = np.argsort(before, kind="stable")  # neighbours alike compress well on their way
-                doc = pc.take(part.column("doc_id"), pa.array(np.repeat(np.arange(part.num_rows), np.diff(starts))[order]))
-                yield pa.RecordBatch.from_arrays([doc, pa.array(before[order]), pa.array(word[order])], ["doc_id", "before", "word"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, PAIRS)
+                doc = np.repeat(text.column("doc_id").to_numpy(), np.diff(starts))
+                part = (before.view(np.uint64) ^ np.where(often(before) > 0, word, 0).view(np.uint64) * MIX) % np.uint64(parts * rounds)
+                own = part % np.uint64(rounds) == turn
+                yield pa.RecordBatch.from_pydict(_table(list(blocks(doc[own], (part[own] // np.uint64(rounds)).astype(np.int64), before[own], word[own]))))
+
+    return docs.mapInArrow(run, BLOCKS)
+
+
+def _sums(doc: np.ndarray, score: np.ndarray, rare: bool) -> tuple[int, bytes, bytes, bytes]:
+    """A block of each document's words, of how many are backed off, and summed score."""
+    ids, which = np.unique(doc, return_inverse=True)
+    n = np.bincount(which, minlength=len(ids))
+    return SCORED, packed(ids), packed(n * 2 + rare), np.bincount(which, score, minlength=len(ids)).tobytes()
+
+
+def _part_scores(docs: DataFrame, words: DataFrame, frequent, total: int, min_count: int, backoff: float, rounds: int,
+                 turn: int) -> DataFrame:
+    """Each document's sums over the pairs of one round."""
+    parts = max(1, -(-total // (PARTITION_PAIRS * rounds)))
+    floor = math.log(backoff / max(total, 1))
+
+    def join_counts(table: pa.Table) -> pa.Table:
+        """Score a part's pairs by their counts in it; pairs too rare go on, by their word."""
+        often = Frequent(*frequent.value)
+        doc, before = (np.concatenate([unpacked(x.as_py()) for x in table.column(c)]) for c in ("doc", "first"))
+        word = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table.column("second")])
+        _, which, n = np.unique(before.view(np.uint64) * MIX ^ word.view(np.uint64), return_inverse=True, return_counts=True)
+        pair = n[which]
+        _, which, n = np.unique(before, return_inverse=True, return_counts=True)
+        known = often(before)
+        alone = np.where(known > 0, known, n[which])
+        found = pair >= min_count
+        rows = [_sums(doc[found], np.log(pair[found] / alone[found]), False)] if found.any() else []
+        doc, word = doc[~found], word[~found]
+        known = often(word)
+        if (known > 0).any():
+            rows.append(_sums(doc[known > 0], np.log(known[known > 0]) + floor, True))
+        doc, word = doc[known == 0], word[known == 0]
+        return pa.table(_table(rows + list(blocks(doc, (word.view(np.uint64) % np.uint64(parts)).astype(np.int64), doc, word))))
+
+    def join_words(rare: pa.Table, counts: pa.Table) -> pa.Table:
+        """Score the pairs that are too rare by the counts of their words."""
+        if not rare.num_rows:
+            return pa.table(_table([]))
+        doc = np.concatenate([unpacked(x.as_py()) for x in rare.column("doc")])
+        word = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in rare.column("second")])
+        counts = counts.sort_by("word")
+        n = counts.column("n").to_numpy()[np.searchsorted(counts.column("word").to_numpy(), word)]
+        return pa.table(_table([_sums(doc, np.log(n) + floor, True)]))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, n, score in zip(*(batch.column(c).to_pylist() for c in ("doc", "first", "second"))):
+                n = unpacked(n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(unpacked(doc)), pa.array(n // 2), pa.array(n // 2 * (n % 2)), pa.array(np.frombuffer(score, np.float64))],
+                    ["doc_id", "n_words", "n_backed_off", "log_score"])
+
+    joined = _pairs(docs, frequent, parts, rounds, turn).groupBy("part").applyInArrow(join_counts, BLOCKS).checkpoint()
+    # A word's part is its hash modulo the number of parts, taken as unsigned as in the blocks.
+    of = F.pmod(F.pmod("word", F.lit(parts)) + F.when(F.col("word") < 0, F.lit(2 ** 64 % parts)).otherwise(0), F.lit(parts))
+    rare = joined.where(F.col("part") != SCORED).groupBy("part").cogroup(
+        words.select(of.alias("part"), "word", "n").groupBy("part")).applyInArrow(join_words, BLOCKS)
+    every = joined.where(F.col("part") == SCORED).unionByName(rare)
+    return every.mapInArrow(rows, "doc_id long, n_words long, n_backed_off long, log_score double").groupBy("doc_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
 
 
-def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF) -> DataFrame:
+def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF, rounds: int = ROUNDS) -> DataFrame:
     """Score documents (``doc_id``, ``text``) by a model of all of them, one row per id.
 
     Returns ``doc_id``, ``n_words``, ``n_backed_off`` (words whose pair is too rare),
     ``log_score`` (natural logarithm, summed over words) and ``mean_log_score``. Texts
     without words score 0 and have no mean. Rows that share an id are scored as texts
-    of their own and summed; other columns are ignored.
+    of their own and summed; other columns are ignored. Pairs are handled in ``rounds``
+    parts, by first word, of which only one is on disk at a time.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    spark = docs.sparkSession
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     words = _counted(docs).checkpoint()
     total = words.where("word != 0").agg(F.sum("n")).first()[0] or 0
     # At most 1 / FREQUENT words, and the start of texts.
-    frequent = words.where((F.col("n") >= F.lit(FREQUENT * total)) | (F.col("word") == 0))
-    spread = F.broadcast(frequent.select(F.col("word").alias("before"), F.col("n").alias("n_frequent")))
-
-    pairs = _pairs(docs).join(spread, "before", "left")
-    pairs = pairs.withColumn("part", F.when(F.col("n_frequent").isNotNull(), F.pmod("word", F.lit(SPREAD))).otherwise(0))
-    pairs = pairs.repartition("before", "part")
-    counts = pairs.groupBy("before", "part", "word").agg(F.count(F.lit(1)).alias("n_pair"), F.first("n_frequent").alias("n_frequent"))
-    counts = counts.withColumn("n_before", F.coalesce("n_frequent", F.sum("n_pair").over(Window.partitionBy("before", "part"))))
-    model = counts.select("before", "part", "word", F.when(
-        F.col("n_pair") >= min_count, F.ln("n_pair") - F.ln("n_before")).alias("pair_score"))
-    scored = pairs.select("doc_id", "before", "part", "word").join(model, ["before", "part", "word"])
-
-    found = scored.where("pair_score IS NOT NULL").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_words"), F.lit(0).cast("long").alias("n_backed_off"), F.sum("pair_score").alias("log_score"))
-    rare = scored.where("pair_score IS NULL").select("doc_id", "word").join(words, "word").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_words"), F.count(F.lit(1)).alias("n_backed_off"),
-        F.sum(F.ln("n") + F.lit(math.log(backoff / max(total, 1)))).alias("log_score"))
-    none = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_backed_off"),
-                       F.lit(0.0).alias("log_score"))
-    sums = found.unionByName(rare).unionByName(none).groupBy("doc_id").agg(
+    rows = words.where((F.col("n") >= F.lit(FREQUENT * total)) | (F.col("word") == 0)).collect()
+    frequent = spark.sparkContext.broadcast((np.array([r.word for r in rows], np.int64), np.array([r.n for r in rows], np.int64)))
+    sums = []
+    for turn in range(rounds):
+        sums.append(_part_scores(docs, words, frequent, total, min_count, backoff, rounds, turn).checkpoint())
+        free_shuffles(spark)
+    sums.append(docs.select("doc_id", *[F.lit(0).cast("long").alias(c) for c in ("n_words", "n_backed_off")], F.lit(0.0).alias("log_score")))
+    every = reduce(DataFrame.unionByName, sums).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
-    return sums.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+    return every.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).withColumn(
+        "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
