@@ -27,11 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .common import slices
+from .common import free_shuffles, slices
 
 WINDOW = 100
 ANCHOR = 40
@@ -140,7 +141,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             known = repeat & (before + after >= WINDOW)
             use = keep | known
             binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width + 2), len(full), [None, pa.py_buffer(full)]).cast(pa.binary())
-            key = np.where(keep, _anchor_shard(full[:, left: left + ANCHOR]), 0)
+            key = np.where(keep, _anchor_shard(full[:, left: left + ANCHOR]), doc)  # resolved rows go anywhere
             start, end = np.where(known, place - before, 0), np.where(known, place + after, 0)
             out = pa.RecordBatch.from_arrays(
                 [pa.array(doc), pa.array(place), pa.array(key), pa.array(start), pa.array(end),
@@ -187,8 +188,12 @@ def repeated_windows(columns, many: int, rank: np.ndarray, before: np.ndarray, a
 
 
 def _sort_shard(table: pa.Table) -> pa.Table:
-    """Ranges (``doc_id``, ``start``, ``end``) of the windows that repeat an earlier one in a shard."""
+    """Ranges (``doc_id``, ``start``, ``end``) of the windows that repeat an earlier one in a shard, known ones included."""
+    known = table.filter(pc.greater(table.column("end"), 0)).select(["doc_id", "start", "end"])
+    table = table.filter(pc.is_valid(table.column("around")))
     left, width, many = WINDOW - ANCHOR, 2 * WINDOW - ANCHOR, table.num_rows
+    if not many:
+        return known
     doc, place = table.column("doc_id").to_numpy(), table.column("place").to_numpy()
     with tempfile.TemporaryFile() as file:
         full = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(many, width + 2)
@@ -206,7 +211,8 @@ def _sort_shard(table: pa.Table) -> pa.Table:
     edge = np.diff(np.pad(repeats, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, first = np.nonzero(edge == 1)
     last = np.nonzero(edge == -1)[1] - 1
-    return pa.table({"doc_id": doc[row], "start": place[row] - left + first, "end": place[row] - left + last + WINDOW})
+    return pa.concat_tables([known, pa.table(
+        {"doc_id": doc[row], "start": place[row] - left + first, "end": place[row] - left + last + WINDOW})])
 
 
 def joined_ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,6 +245,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _repeated_anchors(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``places``: where each document has anchors that occur more than once."""
+    found = texts.where(F.octet_length("data") >= WINDOW).mapInArrow(_find_anchors, "doc_id long, place long, key long")
+    return (found.repartition("key").sortWithinPartitions("key").mapInArrow(_keep_repeated, "doc_id long, place long, key long")
+            .groupBy("doc_id").agg(F.collect_list(F.col("place").cast("int")).alias("places")).checkpoint())
+
+
+def _repeated_ranges(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id``, ``ranges``: the windows of each document that repeat earlier text, overlaps included."""
+    many = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    around = texts.join(places, "doc_id").mapInArrow(
+        _surroundings, "doc_id long, place long, key long, start long, end long, around binary")
+    shard = F.pmod("key", F.lit(max(1, many // SHARD_ROWS))).alias("shard")
+    ranges = (around.select(shard, "doc_id", "place", "start", "end", "around")
+              .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, end long"))
+    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).checkpoint()
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``text``) without the passages that repeat earlier text, one row each.
 
@@ -250,18 +274,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    found = texts.where(F.octet_length("data") >= WINDOW).mapInArrow(_find_anchors, "doc_id long, place long, key long")
-    repeated = (found.repartition("key").sortWithinPartitions("key").mapInArrow(_keep_repeated, "doc_id long, place long, key long")
-                .groupBy("doc_id").agg(F.collect_list(F.col("place").cast("int")).alias("places")).checkpoint())
-    many = repeated.agg(F.sum(F.size("places"))).first()[0] or 0
-
-    schema = "doc_id long, place long, key long, start long, end long, around binary"
-    around = texts.join(repeated, "doc_id").mapInArrow(_surroundings, schema).checkpoint()
-    shard = F.pmod("key", F.lit(max(1, many // SHARD_ROWS))).alias("shard")
-    sorted_ranges = (around.where("around IS NOT NULL").select(shard, "doc_id", "place", "around")
-                     .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, end long"))
-    ranges = sorted_ranges.unionByName(around.where("end > start").select("doc_id", "start", "end"))
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).checkpoint()
+    places = _repeated_anchors(texts)
+    free_shuffles(docs.sparkSession)
+    ranges = _repeated_ranges(texts, places)
+    free_shuffles(docs.sparkSession)
     cut = texts.join(ranges, "doc_id", "left").select("doc_id", "data", "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
