@@ -48,6 +48,16 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def stem(word: str) -> tuple[str, str]:
+    """A word without the case and the final mark that make no difference to its other ids.
+
+    The tokenizer lowers all letters and cuts between a letter or digit and a full stop or comma.
+    """
+    mark = word[-1] if word.endswith((".", ",")) and word[-2:-1].isalnum() and word[-2].isascii() else ""
+    base = word[:-1] if mark else word
+    return (base.lower() if base.isascii() and "<" not in base else base), mark
+
+
 class WordIds:
     """The ids of words met so far, each encoded once, until there are ``most`` of them."""
 
@@ -58,18 +68,35 @@ class WordIds:
     def clear(self) -> None:
         self.known, self.first, self.size, self.ids = {}, array("q"), array("q"), array("I")
 
-    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the ids of each word start, how many there are, and all ids."""
-        if len(self.known) > self.most:
-            self.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at: at + 10_000]
+    def _encode(self, words: list[str]) -> None:
+        for at in range(0, len(words), 10_000):
+            part = words[at: at + 10_000]
             for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = len(self.first)
                 self.first.append(len(self.ids))
                 self.size.append(len(coded.ids))
                 self.ids.extend(coded.ids)
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each word start, how many there are, and all ids."""
+        if len(self.known) > self.most:
+            self.clear()
+        new = [w for w in words if w not in self.known]
+        stems = [stem(w) for w in new]
+        self._encode([w for w in dict.fromkeys([s for s, _ in stems] + [".", ","]) if w not in self.known])
+        for word, (base, mark) in zip(new, stems):
+            if word in self.known:
+                continue
+            at = self.known[base]
+            first, size = self.first[at], self.size[at]
+            self.known[word] = len(self.first)
+            if mark:
+                ids = self.ids[first: first + size]
+                ids.append(self.ids[self.first[self.known[mark]]])
+                first, size = len(self.ids), size + 1
+                self.ids.extend(ids)
+            self.first.append(first)
+            self.size.append(size)
         own = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return np.array(self.first, np.int64)[own], np.array(self.size, np.int64)[own], np.array(self.ids, np.uint32)
 
