@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -67,10 +68,13 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps that are over.
 
     It does so once the driver has collected the objects that stand for them, which on a
-    driver with memory to spare may not happen before the job ends.
+    driver with memory to spare may not happen before the job ends. The first collection
+    finds them, the second one what they held.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame, keys: dict[str, Column]) -> DataFrame:

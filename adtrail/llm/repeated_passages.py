@@ -136,18 +136,20 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             repeat = np.zeros(len(doc), bool)
             # Rows that share an id are the same document, so a row at the same place repeats nothing.
             repeat[order] = (doc[order] != doc[earliest]) | (place[order] != place[earliest])
-            keep = np.zeros(len(doc), bool)
-            keep[order[first]] = True
-            known = repeat & (before + after >= WINDOW)
-            use = keep | known
-            binary = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width + 2), len(full), [None, pa.py_buffer(full)]).cast(pa.binary())
-            key = np.where(keep, _anchor_shard(full[:, left: left + ANCHOR]), doc)  # resolved rows go anywhere
-            start, end = np.where(known, place - before, 0), np.where(known, place + after, 0)
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(place), pa.array(key), pa.array(start), pa.array(end),
-                 pa.array(binary.to_pylist(), pa.binary(), mask=~keep) if not keep.all() else binary],
-                ["doc_id", "place", "key", "start", "end", "around"])
-            yield out.filter(pa.array(use))
+            known = np.flatnonzero(repeat & (before + after >= WINDOW))
+            # Ranges of one document lie apart from those of the next on this line, so all are joined at once.
+            nth = np.cumsum(np.diff(doc, prepend=doc[:1]) != 0)
+            shift = (nth * (int(size.max()) + 2))[known]
+            start, end = joined_ranges((place - before)[known] + shift, (place + after)[known] + shift)
+            first = order[first]
+            owner = known[np.searchsorted(shift + (place - before)[known], start)]
+            start, end = start - nth[owner] * (int(size.max()) + 2), end - nth[owner] * (int(size.max()) + 2)
+            around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width + 2), len(first), [None, pa.py_buffer(full[first])]).cast(pa.binary())
+            none, names = np.zeros(len(first), np.int64), ["doc_id", "place", "key", "start", "end", "around"]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                doc[first], place[first], _anchor_shard(full[first, left: left + ANCHOR]), none, none)] + [around], names)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                doc[owner], none[:1].repeat(len(owner)), doc[owner], start, end)] + [pa.nulls(len(owner), pa.binary())], names)
 
 
 def _anchor_shard(strings: np.ndarray) -> np.ndarray:
