@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 def parsed_body(body: Column | str) -> Column:
     """The body as a VARIANT, or null when it is not valid JSON."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+    # Followed by a 0 in an array, so that text after the body makes it invalid.
+    whole = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == F.lit("0")) & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:
@@ -37,9 +40,9 @@ def succeeded(v: Column) -> Column:
     """True when the body is an object whose ``status`` has a non-zero integer value."""
     status = F.try_variant_get(v, "$.status", "string")
     kind = _type_of(F.try_variant_get(v, "$.status", "variant"))
-    numeric = status.try_cast("decimal(38,18)")
+    numeric = F.when(status.rlike("[0-9]"), status.try_cast("double"))
     scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("BOOLEAN")))
-    return F.coalesce(_is_object(v) & scalar & (numeric.cast("long") != F.lit(0)), F.lit(False))
+    return F.coalesce(_is_object(v) & scalar & (F.abs(numeric) >= F.lit(1)), F.lit(False))
 
 
 def _non_empty_object(v: Column, path: str) -> Column:

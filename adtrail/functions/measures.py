@@ -41,6 +41,8 @@ COUNT_MEASURES = (
 )
 MONEY_MEASURES = ("amt_100perWinprice", "amt_100perAdpay")
 MEASURES = COUNT_MEASURES + MONEY_MEASURES
+# Partial sums behind the measures: money that the exact decimal can't hold has sums of its own.
+PARTIAL_SUMS = MEASURES + tuple(f"{name}_other" for name in MONEY_MEASURES)
 
 # Source column of each money measure.
 _MONEY_SOURCES = {"amt_100perWinprice": "winprice", "amt_100perAdpay": "adpayment"}
@@ -48,6 +50,7 @@ _MONEY_SOURCES = {"amt_100perWinprice": "winprice", "amt_100perAdpay": "adpaymen
 RULE_SETS = ("sql", "sql_bid", "core")
 
 _EXACT_MONEY = "decimal(38,10)"
+_EXACT_BELOW = 1e15
 
 
 @dataclass(frozen=True)
@@ -121,14 +124,15 @@ def partial_measure_aggs(rules: str) -> list[Column]:
     counts, money_when = measure_conditions(rules)
     aggs = [F.sum(F.when(cond, 1).otherwise(0).cast("bigint")).alias(name) for name, cond in counts.items()]
     for name, source in _MONEY_SOURCES.items():
-        exact = F.col(source).try_cast(_EXACT_MONEY)
-        aggs.append(F.sum(F.when(money_when, exact)).alias(name))
+        exact = F.abs(F.col(source)) < F.lit(_EXACT_BELOW)
+        aggs.append(F.sum(F.when(money_when & exact, F.col(source).try_cast(_EXACT_MONEY))).alias(name))
+        aggs.append(F.sum(F.when(money_when & ~exact, F.col(source))).alias(f"{name}_other"))
     return aggs
 
 
 def merge_measure_aggs() -> list[Column]:
     """Aggregates that merge partial sums produced by :func:`partial_measure_aggs`."""
-    return [F.sum(name).alias(name) for name in MEASURES]
+    return [F.sum(name).alias(name) for name in PARTIAL_SUMS]
 
 
 def finish_measure_columns(rules: str) -> list[Column]:
@@ -136,6 +140,6 @@ def finish_measure_columns(rules: str) -> list[Column]:
     divisor = float(_rules(rules).money_divisor)
     cols = [F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in COUNT_MEASURES]
     for name in MONEY_MEASURES:
-        total = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        total = F.coalesce(F.col(name).cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"{name}_other"), F.lit(0.0))
         cols.append((total / F.lit(divisor)).alias(name))
     return cols

@@ -48,6 +48,6 @@ def java_double(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     t = java_trim(c)
-    body = F.regexp_replace(t, "[fFdD]$", "")
+    body = F.regexp_replace(t, r"[fFdD]\z", "")
     parsed = F.when(t.rlike(_DOUBLE_PATTERN), body.try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0))

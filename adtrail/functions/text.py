@@ -12,7 +12,7 @@ from ..schema import LOG_SCHEMA
 _NON_WHITESPACE = r"\P{javaWhitespace}"
 
 # Characters that Java's String.trim removes from both ends: U+0000 to U+0020.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def non_blank(col: Column | str) -> Column:

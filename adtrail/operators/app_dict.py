@@ -52,7 +52,9 @@ def with_resolved_app_name(log: DataFrame, app_dict: DataFrame, name_col: str =
     """
     names = app_dict_dedup(app_dict).select(
         F.col("appid").alias("__dict_appid"), F.col("appname").alias("__dict_name"))
-    names, _ = broadcast_if_small(names)
+    names, small = broadcast_if_small(names)
+    if not small:  # stored, so that the join can split the records of a very frequent app
+        names = names.checkpoint()
     placeholder = F.col("appname") == F.lit(PLACEHOLDER_APP_NAME)
     joined = log.join(names, placeholder & (F.col("appid") == F.col("__dict_appid")), "left")
     resolved = F.when(placeholder, F.col("__dict_name")).otherwise(F.col("appname"))

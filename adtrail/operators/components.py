@@ -9,14 +9,15 @@ graph's diameter, where plain label propagation would need one round per hop.
 Neighbourhood minimums are partial aggregates, so a hub vertex (a shared
 placeholder id seen with a large share of all records) costs one row per task
 before the exchange. Rows are never collected per vertex. The join of a hub's
-edges with its single minimum row is the one skewed step; adaptive execution
-splits that partition (``spark.sql.adaptive.skewJoin.enabled``).
+edges with its single minimum row is the one skewed step. Adaptive execution
+(``spark.sql.adaptive.skewJoin.enabled``) splits a join's partition only when both
+sides come straight from a shuffle, so the minimums are checkpointed before it.
 
 Each round's edges are checkpointed to the session's checkpoint folder, which
 cuts the lineage and lets a lost executor be replaced without recomputing
 earlier rounds. The loop ends when the edges form stars around each group's
-smallest vertex, which is checked exactly with one aggregate per round, and it
-fails loudly if ``max_rounds`` is reached.
+smallest vertex, which is checked exactly with one aggregate per round. There is
+no limit on rounds; a round that changes nothing before that is an error.
 
 Vertex ids may be of any orderable type (strings compare by code point); a
 component is labelled by its smallest vertex.
@@ -31,7 +32,7 @@ from ..session import ensure_checkpoint_dir
 
 
 class ConvergenceError(RuntimeError):
-    """Raised when the component labelling does not settle within the round limit."""
+    """Raised when a round leaves the edges as they are before they form stars."""
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     mins = both.groupBy("u").agg(F.min("v").alias("m"))
-    mins = mins.select("u", F.least("u", "m").alias("m"))
+    # Stored, so that the join reads two plain tables and a hub's edges can be split between tasks.
+    mins = mins.select("u", F.least("u", "m").alias("m")).checkpoint()
     return (both.where(F.col("v") > F.col("u")).join(mins, "u")
             .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
 
@@ -60,7 +62,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     For each vertex u with smaller neighbours N, m = min(N); emit (u, m) and
     (v, m) for every v in N other than m.
     """
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     leaves = (e.join(mins, "hi").where(F.col("lo") != F.col("m"))
               .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     centres = mins.select("hi", F.col("m").alias("lo"))
@@ -77,7 +79,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, src: str = "src",
-                         dst: str = "dst", vertex: str = "id", max_rounds: int = 64) -> DataFrame:
+                         dst: str = "dst", vertex: str = "id") -> DataFrame:
     """Label each vertex with the smallest vertex of its connected group: ``id, component``.
 
     ``edges`` holds ``src`` and ``dst``, taken as undirected; self-loops only
@@ -91,12 +93,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     # scan, however large the expression that derived the edges.
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint(eager=True)
     e = _canonical(pairs)
-    for _ in range(max_rounds):
+    before = None
+    while True:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
             break
-    else:
-        raise ConvergenceError(f"components did not settle within {max_rounds} rounds")
+        state = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == before:
+            raise ConvergenceError("a round changed no edge, but the edges are not stars")
+        before = state
 
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     known = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import buckets
 from ..functions.measures import (
-    MEASURES, finish_measure_columns, merge_measure_aggs, partial_measure_aggs, record_measure_columns,
+    PARTIAL_SUMS, finish_measure_columns, merge_measure_aggs, partial_measure_aggs, record_measure_columns,
 )
 from ..functions.text import log_with_defaults
 from .app_dict import PLACEHOLDER_APP_NAME, app_dict_dedup
@@ -47,7 +47,7 @@ def funnel(log: DataFrame, dims: Sequence[Column | str], rules: str) -> DataFram
     """
     log = log_with_defaults(log)
     grouped = log.groupBy(*dims).agg(*partial_measure_aggs(rules))
-    keys = [c for c in grouped.columns if c not in MEASURES]
+    keys = [c for c in grouped.columns if c not in PARTIAL_SUMS]
     return grouped.select(*keys, *finish_measure_columns(rules))
 
 
@@ -171,7 +171,7 @@ def funnel_all_dimensions(log: DataFrame, app_dict: DataFrame, rules: str = "cor
         key1 = F.when(cond, first) if key1 is None else key1.when(cond, first)
         key2 = F.when(cond, second) if key2 is None else key2.when(cond, second)
     labelled = grouped.select(dimension.alias("dimension"), key1.alias("key1"), key2.alias("key2"),
-                              "appid", *MEASURES)
+                              "appid", *PARTIAL_SUMS)
 
     names = app_dict_dedup(app_dict).select(
         F.col("appid").alias("__dict_appid"), F.col("appname").alias("__dict_name"))
@@ -180,7 +180,7 @@ def funnel_all_dimensions(log: DataFrame, app_dict: DataFrame, rules: str = "cor
     placeholder = is_media & (F.col("key1") == F.lit(PLACEHOLDER_APP_NAME))
     joined = labelled.join(names, placeholder & (F.col("appid") == F.col("__dict_appid")), "left")
     resolved = F.when(placeholder, F.col("__dict_name")).otherwise(F.col("key1"))
-    merged = (joined.select("dimension", resolved.alias("key1"), "key2", *MEASURES)
+    merged = (joined.select("dimension", resolved.alias("key1"), "key2", *PARTIAL_SUMS)
               .where(F.col("key1").isNotNull())
               .groupBy("dimension", "key1", "key2").agg(*merge_measure_aggs()))
     return merged.select("dimension", "key1", "key2", *finish_measure_columns(rules))

@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .components import connected_components
 from .profiles import identified_records, sum_weights
 from .tags import context_tags, keyword_candidates, remove_stop_words, tagged_records
@@ -97,9 +98,10 @@ def component_attach(components: DataFrame, vertices: DataFrame) -> DataFrame:
     ``components`` is ``id, component`` (one row per id) and ``vertices`` is
     ``id, tags`` (any number of rows per id). Vertices whose id has no
     component label themselves. The join is by id; a hot id's many vertex
-    rows meet a single label row, which adaptive execution splits if skewed.
+    rows meet a single label row. Labels are stored first, as adaptive execution only
+    splits joins of two plain tables.
     """
-    joined = vertices.join(components.select("id", "component"), "id", "left")
+    joined = vertices.join(components.select("id", "component").checkpoint(), "id", "left")
     return joined.select(F.coalesce("component", "id").alias("component"), "id", "tags")
 
 
@@ -136,8 +138,10 @@ def record_id_pairs(id_records: DataFrame) -> DataFrame:
 
 def record_linkage(id_records: DataFrame) -> DataFrame:
     """``record_id, component``: records sharing ids, directly or not, labelled by the smallest record."""
+    ensure_checkpoint_dir(id_records.sparkSession)
     pairs = record_id_pairs(id_records)
-    firsts = pairs.groupBy("id").agg(F.min("record_id").alias("first"))
+    # Stored, so that the join can split the records of an id that very many share.
+    firsts = pairs.groupBy("id").agg(F.min("record_id").alias("first")).checkpoint()
     edges = pairs.join(firsts, "id").select(F.col("record_id").alias("src"), F.col("first").alias("dst"))
     comps = connected_components(edges, id_records.select(F.col("record_id").alias("id")))
     return comps.select(F.col("id").alias("record_id"), "component")

@@ -27,6 +27,11 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.identity_components(_t(spark, tables_dir, "ad_log"))
 
 
+def component_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex row with the person its id belongs to."""
+    return identity.component_attach(identity_components(spark, tables_dir), identity_vertices(spark, tables_dir))
+
+
 def unified_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile per person: tags of all records of the person's ids, ids as weight-0 tags."""
     return identity.unified_profiles(_t(spark, tables_dir, "ad_log"), _t(spark, tables_dir, "app_dict"),

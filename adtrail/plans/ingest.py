@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import counts
-from ..session import read_table, work_path
+from ..session import read_table, table_path, work_path
 from ..sources import ingest, sinks
 
 
@@ -19,6 +19,17 @@ def log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.log_parse(read_table(spark, tables_dir, "ad_log_lines"))
 
 
+ADVERTISER_SESSIONS = """
+SELECT advertisersid, count(DISTINCT sessionid) AS sessions, count(*) AS records
+FROM log WHERE iseffective = 1 GROUP BY advertisersid
+"""
+
+
+def log_sql(spark: SparkSession, tables_dir: str, query: str = ADVERTISER_SESSIONS) -> DataFrame:
+    """A caller's SQL question over the stored log, by default each advertiser's sessions and records."""
+    return ingest.log_sql(spark, table_path(tables_dir, "ad_log"), query)
+
+
 def log_to_parquet(spark: SparkSession, lines_path: str, out_path: str) -> DataFrame:
     """Parse raw log text files and write them as Snappy Parquet to a new folder."""
     log = ingest.log_parse(ingest.read_lines(spark, lines_path))

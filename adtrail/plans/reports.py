@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import funnel as fn
-from ..session import read_table, work_path
+from ..session import ensure_checkpoint_dir, read_table, work_path
 from ..sources import sinks
 
 
@@ -89,7 +89,8 @@ def run_location_report(spark: SparkSession, log: DataFrame, target: sinks.Table
     replaces earlier rows, so a rerun inserts the rows again. Returns the
     computed report (with ``provincename``), not the stored table.
     """
-    report = fn.report_location(log, rules)
+    ensure_checkpoint_dir(spark)
+    report = fn.report_location(log, rules).checkpoint()  # computed once, for the table and the caller
     sinks.append_table(report.withColumnRenamed("provincename", "province"), target)
     return report
 
@@ -98,10 +99,7 @@ def location_report_job(spark: SparkSession, tables_dir: str, target: sinks.Tabl
     """Location report under the core rules, appended to the report table.
 
     Without a target the table is a Parquet folder under the session's shared
-    work folder. Returns this run's rows as stored, with ``provincename``.
+    work folder. Returns this run's rows only.
     """
     target = target or sinks.TableTarget(path=work_path(spark, "locationrpt"))
-    run_location_report(spark, _log(spark, tables_dir), target)
-    stored = sinks.read_table_target(spark, target)
-    return stored.withColumnRenamed("province", "provincename").select(
-        "provincename", "cityname", *[c for c in stored.columns if c.startswith("amt_")])
+    return run_location_report(spark, _log(spark, tables_dir), target)

@@ -9,7 +9,7 @@ from ..streaming.funnel_stream import published_report, start_funnel_stream
 
 
 def funnel_stream(spark: SparkSession, tables_dir: str, publish_path: str | None = None,
-                  checkpoint: str | None = None, timeout_s: float = 600.0) -> DataFrame:
+                  checkpoint: str | None = None) -> DataFrame:
     """Stream the ``ad_log`` files through the running report and return the published totals.
 
     Runs with an available-now trigger: every record present is processed,
@@ -25,10 +25,7 @@ def funnel_stream(spark: SparkSession, tables_dir: str, publish_path: str | None
         # A single-file table: watch its folder for files of that name only.
         query = start_funnel_stream(spark, tables_dir, publish_path, checkpoint, available_now=True,
                                     file_pattern=log_path.rsplit("/", 1)[-1])
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("the stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return published_report(spark, publish_path)

@@ -66,7 +66,7 @@ def log_coerce(raw: DataFrame) -> DataFrame:
 
 def _java_split_tabs(value: str) -> F.Column:
     """Split at every tab the way Java's one-argument split does: trailing empty fields drop."""
-    return F.split(F.regexp_replace(F.col(value), "\t+$", ""), "\t", -1)
+    return F.split(F.regexp_replace(F.col(value), "\t+\\z", ""), "\t", -1)
 
 
 def app_dict_load(lines: DataFrame) -> DataFrame:
@@ -111,13 +111,15 @@ def json_fields(lines: DataFrame) -> DataFrame:
     array its compact JSON text; a missing field or JSON null gives null. A line
     that is not a JSON object gives nulls in both columns.
     """
-    parsed = F.from_json(F.col("value"), JSON_LOG_FIELDS)
+    # Read as an array of one, so that text after the object makes the line invalid.
+    whole = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{JSON_LOG_FIELDS}>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     return lines.select(parsed.getField("provincename").alias("provincename"),
                         parsed.getField("cityname").alias("cityname"))
 
 
 # One stored tag count token: '(' tag ',' digits ')', the tag non-empty and comma-free.
-_PROFILE_TOKEN = r"^\(([^,]+),([0-9]+)\)$"
+_PROFILE_TOKEN = r"^\(([^,]+),([0-9]+)\)\z"
 
 
 def profile_lines_parse(lines: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def append_table(df: DataFrame, target: TableTarget) -> None:
 def overwrite_table(df: DataFrame, target: TableTarget) -> None:
     """Replace the table's contents with ``df``."""
     if target.url:
-        _jdbc_writer(df, target, "overwrite").save()
+        _jdbc_writer(df, target, "overwrite").option("truncate", "true").save()
     else:
         df.write.mode("overwrite").parquet(target.path)
 

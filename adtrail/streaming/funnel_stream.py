@@ -4,8 +4,8 @@ The stream keeps the nine measures' partial sums per ``(provincename,
 cityname)`` in Structured Streaming's state store. Counts are bigint and money
 is an exact decimal, so the running totals do not depend on arrival order or
 batch size. After every micro-batch the complete current totals are published
-by overwriting a Parquet folder; replaying a batch after a failure publishes
-the same totals again, so the published table is exactly-once.
+as a Parquet folder of its own, and readers take the newest complete one, so they
+find totals at any time. Replaying a batch after a failure publishes the same totals again.
 
 Progress (source offsets and state) lives in the checkpoint folder: stopping
 and restarting the query with the same checkpoint resumes where it stopped,
@@ -51,7 +51,7 @@ def start_funnel_stream(spark: SparkSession, source: str, publish_path: str, che
     totals = running_totals(reader.parquet(source), rules)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(publish_path)
+        batch.write.mode("overwrite").parquet(f"{publish_path}/batch-{batch_id:012d}")
 
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
@@ -59,9 +59,18 @@ def start_funnel_stream(spark: SparkSession, source: str, publish_path: str, che
     return writer.start()
 
 
+def _newest(spark: SparkSession, publish_path: str) -> str:
+    """The folder of the last batch whose totals are complete."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{publish_path}/batch-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        raise FileNotFoundError(f"nothing published in {publish_path} yet")
+    return max(f.getPath().getParent().toString() for f in found)
+
+
 def published_report(spark: SparkSession, publish_path: str, rules: str = "core") -> DataFrame:
     """The latest published totals as a finished report (bigint counts, double money)."""
-    totals = spark.read.parquet(publish_path)
+    totals = spark.read.parquet(_newest(spark, publish_path))
     return totals.select(*_KEYS, *finish_measure_columns(rules))
 
 

@@ -65,8 +65,10 @@ def test_location_report_appends(spark, sf001, scratch):
     first = reports.location_report_job(spark, sf001, target)
     once = Counter(tuple(r) for r in first.collect())
     again = Counter(tuple(r) for r in reports.location_report_job(spark, sf001, target).collect())
-    assert again == Counter({k: 2 * v for k, v in once.items()})
-    assert "province" in spark.read.parquet(scratch + "/locationrpt").columns
+    assert again == once
+    stored = spark.read.parquet(scratch + "/locationrpt")
+    assert Counter(tuple(r) for r in stored.collect()) == Counter({k: 2 * v for k, v in once.items()})
+    assert "province" in stored.columns
 
 
 def test_geo_counts_job_and_partitioned(spark, sf001, scratch):
