@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_path
+
 # The ASCII white space that separates words in every text operator.
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -64,6 +66,16 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes[filled], starts, coded.dictionary
 
 
+def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write a large intermediate table as Parquet to the shared work folder: the stored table and its path.
+
+    Parquet compresses what a checkpoint writes plainly. ``remove_own_folder`` deletes it after use.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps that are over.
 

@@ -32,8 +32,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-from .common import coded_words, free_shuffles, slices
+from ..session import ensure_checkpoint_dir, remove_own_folder
+from .common import coded_words, free_shuffles, slices, store
 
 BACKOFF = 0.4
 MIN_COUNT = 2
@@ -158,7 +158,8 @@ def _part_scores(docs: DataFrame, words: DataFrame, frequent, total: int, min_co
         if (known > 0).any():
             rows.append(_sums(doc[known > 0], np.log(known[known > 0]) + floor, True))
         doc, word = doc[known == 0], word[known == 0]
-        return pa.table(_table(rows + list(blocks(doc, (word.view(np.uint64) % np.uint64(parts)).astype(np.int64), doc, word))))
+        rare = blocks(doc, (word.view(np.uint64) % np.uint64(parts)).astype(np.int64), doc, word)
+        return pa.table(_table(rows + [(part, docs, b"", words) for part, docs, _, words in rare]))
 
     def join_words(rare: pa.Table, counts: pa.Table) -> pa.Table:
         """Score the pairs that are too rare by the counts of their words."""
@@ -178,14 +179,17 @@ def _part_scores(docs: DataFrame, words: DataFrame, frequent, total: int, min_co
                     [pa.array(unpacked(doc)), pa.array(n // 2), pa.array(n // 2 * (n % 2)), pa.array(np.frombuffer(score, np.float64))],
                     ["doc_id", "n_words", "n_backed_off", "log_score"])
 
-    joined = _pairs(docs, frequent, parts, rounds, turn).groupBy("part").applyInArrow(join_counts, BLOCKS).checkpoint()
+    joined, path = store(_pairs(docs, frequent, parts, rounds, turn).groupBy("part").applyInArrow(join_counts, BLOCKS), "word-pairs")
+    free_shuffles(docs.sparkSession)
     # A word's part is its hash modulo the number of parts, taken as unsigned as in the blocks.
     of = F.pmod(F.pmod("word", F.lit(parts)) + F.when(F.col("word") < 0, F.lit(2 ** 64 % parts)).otherwise(0), F.lit(parts))
     rare = joined.where(F.col("part") != SCORED).groupBy("part").cogroup(
         words.select(of.alias("part"), "word", "n").groupBy("part")).applyInArrow(join_words, BLOCKS)
     every = joined.where(F.col("part") == SCORED).unionByName(rare)
-    return every.mapInArrow(rows, "doc_id long, n_words long, n_backed_off long, log_score double").groupBy("doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
+    sums = every.mapInArrow(rows, "doc_id long, n_words long, n_backed_off long, log_score double").groupBy("doc_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")]).checkpoint()
+    remove_own_folder(docs.sparkSession, path)
+    return sums
 
 
 def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF, rounds: int = ROUNDS) -> DataFrame:
@@ -200,15 +204,16 @@ def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF,
     ensure_checkpoint_dir(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    words = _counted(docs).checkpoint()
+    words, path = store(_counted(docs), "word-counts")
     total = words.where("word != 0").agg(F.sum("n")).first()[0] or 0
     # At most 1 / FREQUENT words, and the start of texts.
     rows = words.where((F.col("n") >= F.lit(FREQUENT * total)) | (F.col("word") == 0)).collect()
     frequent = spark.sparkContext.broadcast((np.array([r.word for r in rows], np.int64), np.array([r.n for r in rows], np.int64)))
     sums = []
     for turn in range(rounds):
-        sums.append(_part_scores(docs, words, frequent, total, min_count, backoff, rounds, turn).checkpoint())
+        sums.append(_part_scores(docs, words, frequent, total, min_count, backoff, rounds, turn))
         free_shuffles(spark)
+    remove_own_folder(spark, path)
     sums.append(docs.select("doc_id", *[F.lit(0).cast("long").alias(c) for c in ("n_words", "n_backed_off")], F.lit(0.0).alias("log_score")))
     every = reduce(DataFrame.unionByName, sums).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
