@@ -15,15 +15,18 @@ a document with a smaller id or earlier in the same one. This happens in three s
    common prefix reaches ``WINDOW``, two windows are equal, byte for byte.
 3. Removal. Each document's repeated ranges are joined and cut from its text.
 
-A passage that very many documents share is reduced before it is shuffled: of equal
-surroundings in one piece of a task, only the earliest goes on, as the others are known to repeat it.
+A passage that very many documents share is reduced before it is shuffled: of equal anchors in
+one piece of a task, one goes on to meet those of other tasks. Of equal surroundings only the
+earliest goes on, as the others are known to repeat it. Surroundings are handled in ``ROUNDS``
+parts, by anchor, of which only one is on disk at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
-from .common import free_shuffles, slices
+from ..session import ensure_checkpoint_dir, remove_own_folder
+from .common import free_shuffles, slices, store
 
 WINDOW = 100
 ANCHOR = 40
 # Short documents that one shard sorts.
 SHARD_ROWS = 60_000
+ROUNDS = 2
 NO_ID = -(2 ** 63)
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -86,18 +90,26 @@ def anchors(data: np.ndarray, powers: tuple[np.ndarray, np.ndarray], window: int
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All anchors; ``known`` marks those that occur more than once in one piece of a task.
+
+    One of these keeps its key, to meet the same anchor of other pieces. The others have nothing more to
+    find out, so they get keys that spread them over all partitions.
+    """
     powers = _powers(MULTIPLIER, 1 << PLACE_BITS), _powers(INVERSE, 1 << PLACE_BITS)
     for batch in batches:
         for part in slices(batch, "data"):
             found = [anchors(np.frombuffer(d.as_buffer(), np.uint8), powers) for d in part.column("data")]
             doc = np.repeat(part.column("doc_id").to_numpy(), [len(p) for p, _ in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(np.concatenate([p for p, _ in found])), pa.array(np.concatenate([k for _, k in found]))],
-                ["doc_id", "place", "key"])
+            place, key = (np.concatenate(x) for x in zip(*found))
+            _, first, which, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            spread = np.ones(len(key), bool)
+            spread[first] = False
+            key[spread] = ((doc[spread].view(np.uint64) * np.uint64(MULTIPLIER)) ^ place[spread].view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, place, key, n[which] > 1)], ["doc_id", "place", "key", "known"])
 
 
 def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key, those whose neighbour has the same key.
+    """Of rows sorted by key, those known to repeat or whose neighbour has the same key.
 
     The first and last row of a batch stay as well, as their neighbours aren't in sight.
     A row too many does no harm: windows are compared in full later.
@@ -105,51 +117,60 @@ def _keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         key = batch.column("key").to_numpy()
         same = key[1:] == key[:-1]
-        keep = np.concatenate([[True], same]) | np.concatenate([same, [True]])
+        keep = np.concatenate([[True], same]) | np.concatenate([same, [True]]) | batch.column("known").to_numpy(zero_copy_only=False)
         yield batch.filter(pa.array(keep))
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each repeated anchor, zero-padded at a document's ends.
+def _surroundings(rounds: int, turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the bytes around each repeated anchor of one round, zero-padded at a document's ends.
 
     Rows that repeat surroundings of the same piece of a task come out resolved: the whole range repeats.
     """
     left, width = WINDOW - ANCHOR, 2 * WINDOW - ANCHOR
-    for batch in batches:
-        for part in slices(batch, "data", 4 << 20):
-            rows, docs, places, sizes = [], [], [], []
-            for doc, data, own in zip(part.column("doc_id").to_pylist(), part.column("data"), part.column("places")):
-                text = np.frombuffer(data.as_buffer(), np.uint8)
-                own = own.values.to_numpy().astype(np.int64)
-                own = np.unique(own[own <= len(text) - ANCHOR])
-                padded = np.concatenate([np.zeros(left, np.uint8), text, np.zeros(WINDOW, np.uint8)])
-                rows.append(np.lib.stride_tricks.sliding_window_view(padded, width)[own])
-                docs.append(np.full(len(own), doc, np.int64))
-                places.append(own)
-                sizes.append(np.full(len(own), len(text), np.int64))
-            around, doc, place, size = (np.concatenate(x) for x in (rows, docs, places, sizes))
-            before, after = np.minimum(place, left), np.minimum(size - place, WINDOW)
-            full = np.ascontiguousarray(np.column_stack([around, before.astype(np.uint8), after.astype(np.uint8)]))
-            order = np.lexsort((place, doc))
-            _, first, which = np.unique(full[order].view(f"V{width + 2}").ravel(), return_index=True, return_inverse=True)
-            earliest = order[first][which]  # for each row in order, the earliest with the same bytes
-            repeat = np.zeros(len(doc), bool)
-            # Rows that share an id are the same document, so a row at the same place repeats nothing.
-            repeat[order] = (doc[order] != doc[earliest]) | (place[order] != place[earliest])
-            known = np.flatnonzero(repeat & (before + after >= WINDOW))
-            # Ranges of one document lie apart from those of the next on this line, so all are joined at once.
-            nth = np.cumsum(np.diff(doc, prepend=doc[:1]) != 0)
-            shift = (nth * (int(size.max()) + 2))[known]
-            start, end = joined_ranges((place - before)[known] + shift, (place + after)[known] + shift)
-            first = order[first]
-            owner = known[np.searchsorted(shift + (place - before)[known], start)]
-            start, end = start - nth[owner] * (int(size.max()) + 2), end - nth[owner] * (int(size.max()) + 2)
-            around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width + 2), len(first), [None, pa.py_buffer(full[first])]).cast(pa.binary())
-            none, names = np.zeros(len(first), np.int64), ["doc_id", "place", "key", "start", "end", "around"]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                doc[first], place[first], _anchor_shard(full[first, left: left + ANCHOR]), none, none)] + [around], names)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                doc[owner], none[:1].repeat(len(owner)), doc[owner], start, end)] + [pa.nulls(len(owner), pa.binary())], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "data", 4 << 20):
+                rows, docs, places, sizes = [], [], [], []
+                for doc, data, own in zip(part.column("doc_id").to_pylist(), part.column("data"), part.column("places")):
+                    text = np.frombuffer(data.as_buffer(), np.uint8)
+                    own = own.values.to_numpy().astype(np.int64)
+                    own = np.unique(own[own <= len(text) - ANCHOR])
+                    padded = np.concatenate([np.zeros(left, np.uint8), text, np.zeros(WINDOW, np.uint8)])
+                    rows.append(np.lib.stride_tricks.sliding_window_view(padded, width)[own])
+                    docs.append(np.full(len(own), doc, np.int64))
+                    places.append(own)
+                    sizes.append(np.full(len(own), len(text), np.int64))
+                around, doc, place, size = (np.concatenate(x) for x in (rows, docs, places, sizes))
+                key = _anchor_shard(around[:, left: left + ANCHOR])
+                own = np.flatnonzero((key.view(np.uint64) >> np.uint64(40)) % np.uint64(rounds) == turn)
+                if not len(own):
+                    continue
+                around, doc, place, size, key = (x[own] for x in (around, doc, place, size, key))
+                before, after = np.minimum(place, left), np.minimum(size - place, WINDOW)
+                full = np.ascontiguousarray(np.column_stack([around, before.astype(np.uint8), after.astype(np.uint8)]))
+                order = np.lexsort((place, doc))
+                _, first, which = np.unique(full[order].view(f"V{width + 2}").ravel(), return_index=True, return_inverse=True)
+                earliest = order[first][which]  # for each row in order, the earliest with the same bytes
+                repeat = np.zeros(len(doc), bool)
+                # Rows that share an id are the same document, so a row at the same place repeats nothing.
+                repeat[order] = (doc[order] != doc[earliest]) | (place[order] != place[earliest])
+                known = np.flatnonzero(repeat & (before + after >= WINDOW))
+                # Ranges of one document lie apart from those of the next on this line, so all are joined at once.
+                nth = np.cumsum(np.diff(doc, prepend=doc[:1]) != 0)
+                shift = (nth * (int(size.max()) + 2))[known]
+                start, end = joined_ranges((place - before)[known] + shift, (place + after)[known] + shift)
+                first = order[first]
+                owner = known[np.searchsorted(shift + (place - before)[known], start)]
+                start, end = start - nth[owner] * (int(size.max()) + 2), end - nth[owner] * (int(size.max()) + 2)
+                around = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width + 2), len(first), [None, pa.py_buffer(full[first])]).cast(pa.binary())
+                none, names = np.zeros(len(first), np.int64), ["doc_id", "place", "key", "start", "end", "around"]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    doc[first], place[first], key[first], none, none)] + [around], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    doc[owner], none[:1].repeat(len(owner)), doc[owner], start, end)] + [pa.nulls(len(owner), pa.binary())], names)
+
+    return run
 
 
 def _anchor_shard(strings: np.ndarray) -> np.ndarray:
@@ -249,37 +270,46 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated_anchors(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``places``: where each document has anchors that occur more than once."""
-    found = texts.where(F.octet_length("data") >= WINDOW).mapInArrow(_find_anchors, "doc_id long, place long, key long")
-    return (found.repartition("key").sortWithinPartitions("key").mapInArrow(_keep_repeated, "doc_id long, place long, key long")
-            .groupBy("doc_id").agg(F.collect_list(F.col("place").cast("int")).alias("places")).checkpoint())
+    row = "doc_id long, place long, key long, known boolean"
+    found = texts.where(F.octet_length("data") >= WINDOW).mapInArrow(_find_anchors, row)
+    return (found.repartition("key").sortWithinPartitions("key").mapInArrow(_keep_repeated, row)
+            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.col("place").cast("int"))).alias("places")))
 
 
-def _repeated_ranges(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``doc_id``, ``ranges``: the windows of each document that repeat earlier text, overlaps included."""
-    many = places.agg(F.sum(F.size("places"))).first()[0] or 0
+def _repeated_ranges(texts: DataFrame, places: DataFrame, shards: int, rounds: int, turn: int) -> DataFrame:
+    """``doc_id``, ``start``, ``end``: the windows of one round that repeat earlier text, overlaps included."""
     around = texts.join(places, "doc_id").mapInArrow(
-        _surroundings, "doc_id long, place long, key long, start long, end long, around binary")
-    shard = F.pmod("key", F.lit(max(1, many // SHARD_ROWS))).alias("shard")
-    ranges = (around.select(shard, "doc_id", "place", "start", "end", "around")
-              .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, end long"))
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).checkpoint()
+        _surroundings(rounds, turn), "doc_id long, place long, key long, start long, end long, around binary")
+    return (around.select(F.pmod("key", F.lit(shards)).alias("shard"), "doc_id", "place", "start", "end", "around")
+            .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, end long"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Documents (``doc_id``, ``text``) without the passages that repeat earlier text, one row each.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (ranges removed) and ``kept`` (the
     remaining bytes). Null texts count as empty; texts shorter than a window stay as they
     are. A null id comes before all others. Rows that share an id count as one
-    document, so they don't repeat each other. Other columns are ignored.
+    document, so they don't repeat each other. Other columns are ignored. Repeated anchors are
+    compared in ``rounds`` parts, of which only one is on disk at a time.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    places = _repeated_anchors(texts)
-    free_shuffles(docs.sparkSession)
-    ranges = _repeated_ranges(texts, places)
-    free_shuffles(docs.sparkSession)
+    places, path = store(_repeated_anchors(texts), "repeated-anchors")
+    free_shuffles(spark)
+    many = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    found, paths = [], [path]
+    for turn in range(rounds):
+        part, path = store(_repeated_ranges(texts, places, max(1, many // (SHARD_ROWS * rounds)), rounds, turn), "repeated-ranges")
+        found.append(part)
+        paths.append(path)
+        free_shuffles(spark)
+    ranges = reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).checkpoint()
+    for path in paths:
+        remove_own_folder(spark, path)
+    free_shuffles(spark)
     cut = texts.join(ranges, "doc_id", "left").select("doc_id", "data", "ranges").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
