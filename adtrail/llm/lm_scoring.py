@@ -67,7 +67,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 codes, starts, words = coded_words(part.column("text"))
                 n = np.bincount(codes, minlength=len(words))
                 # The start of a text counts as the word before its first one.
@@ -115,7 +115,7 @@ def _pairs(docs: DataFrame, frequent, parts: int, rounds: int, turn: int) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = Frequent(*frequent.value)
         for batch in batches:
-            for text in slices(batch, "text", 8 << 20):
+            for text in slices(batch, "text", 4 << 20):
                 codes, starts, words = coded_words(text.column("text"))
                 word = word_keys(words)[codes]
                 before = np.concatenate([np.zeros(1, np.int64), word[:-1]])[: len(word)]
