@@ -29,11 +29,8 @@ from .common import coded_words, slices
 
 UNKNOWN = "und"
 BUCKET_BITS = 14
-# Labelled rows the trigram model is fitted on at most (about as many are drawn).
-SAMPLE_ROWS = 4000
-# A language needs this share of the sample to be modelled.
-LEAST_SHARE = 0.002
-MOST_LANGUAGES = 200
+# Labelled rows that each language's trigram model is fitted on: about as many are drawn, or all where there are fewer.
+SAMPLE_ROWS = 1000
 # Neighbouring trigrams overlap, so a text counts as a third as many observations.
 TEXT_WEIGHT = 1 / 3
 # Documents' worth of belief that a host or suffix takes from the level above.
@@ -59,11 +56,14 @@ def _word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(docs: DataFrame, rows: int) -> tuple[list[str], np.ndarray]:
-    """Languages, ``und`` last, and the log probability of each trigram bucket in each of them."""
-    labelled = docs.where("declared IS NOT NULL")
-    many = labelled.count()
-    chance = min(1.0, rows / max(many, 1))
-    sample = labelled.where(F.abs(F.xxhash64("doc_id", F.lit("sample")) / float(2 ** 63)) <= chance)
+    """Languages, ``und`` last, and the log probability of each trigram bucket in each of them.
+
+    Every declared language is modelled, from about ``rows`` of its rows, however rare it is.
+    """
+    labelled = docs.where("declared IS NOT NULL").withColumn("draw", F.abs(F.xxhash64("doc_id", F.lit("sample")) / float(2 ** 63)))
+    # The lowest draw is always in, so no language is left without a row.
+    chances = labelled.groupBy("declared").agg(F.greatest(rows / F.count(F.lit(1)), F.min("draw")).alias("chance"))
+    sample = labelled.join(F.broadcast(chances), "declared").where("draw <= chance")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +82,12 @@ def _train(docs: DataFrame, rows: int) -> tuple[list[str], np.ndarray]:
 
     counts = (sample.select("declared", "text").mapInArrow(count, "declared string, bucket long, n long")
               .groupBy("declared", "bucket").agg(F.sum("n").alias("n")).checkpoint())
-    common = counts.where((F.col("bucket") < 0) & (F.col("n") >= F.lit(LEAST_SHARE * chance * many)))
-    names = sorted(r.declared for r in common.orderBy(F.desc("n"), "declared").limit(MOST_LANGUAGES).collect())
+    seen = counts.toArrow()
+    names = sorted(pc.unique(seen.column("declared")).to_pylist())
+    own = pc.index_in(seen.column("declared"), pa.array(names, pa.string())).to_numpy()
+    bucket, n = seen.column("bucket").to_numpy(), seen.column("n").to_numpy()
     tables = np.full((len(names), 2 ** BUCKET_BITS), 0.05)
-    for r in counts.where((F.col("bucket") >= 0) & F.col("declared").isin(names)).collect():
-        tables[names.index(r.declared), r.bucket] += r.n
+    tables[own[bucket >= 0], bucket[bucket >= 0]] += n[bucket >= 0]
     tables = [*np.log(tables / tables.sum(axis=1, keepdims=True))]
     tables.append(np.full(2 ** BUCKET_BITS, -BUCKET_BITS * np.log(2)))
     return [*names, UNKNOWN], np.array(tables)

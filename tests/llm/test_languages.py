@@ -36,3 +36,18 @@ def test_weak_texts_follow_their_host_and_odd_rows_have_a_result(spark):
     assert got[1001].language != "en" and got[1002].language != "de"
     assert language_id.identify(spark.createDataFrame([], EVIDENCE)).count() == 0
     assert not language_id.identify(spark.createDataFrame([(1, "a b", None, None, None, 0, "")], EVIDENCE)).first().kept
+
+
+def test_rare_and_many_languages_are_modelled(spark):
+    """Made-up languages of their own letters: one with 3 of 6,000 documents, and 250 with a few each."""
+    def text(first: int, i: int) -> str:
+        return " ".join("".join(chr(first + (i * 7 + k * 5 + j * 3) % 12) for j in range(4)) for k in range(30))
+
+    data = [(i, text(0x61, i), "en", "x", "h", 0, "") for i in range(6000)]
+    data += [(10_000 + i, text(0x10D0, i), "ka" if i < 3 else None, "x", "h", 0, "") for i in range(6)]
+    got = language_id.identify(spark.createDataFrame(data, EVIDENCE)).where("doc_id >= 10000").collect()
+    assert [(r.language, r.kept) for r in got] == [("ka", True)] * 6
+    codes = [f"{a}{b}" for a in "abcdefghijklm" for b in "abcdefghijklmnopqrst"][:250]
+    data = [(k * 4 + i, text(0x4E00 + 12 * k, i), code, "x", "h", 0, "") for k, code in enumerate(codes) for i in range(4)]
+    got = language_id.identify(spark.createDataFrame(data, EVIDENCE)).collect()
+    assert sum(r.language == codes[r.doc_id // 4] for r in got) == len(data)
