@@ -32,14 +32,15 @@ HIDDEN = 12
 PATH_BUCKETS, WORD_BUCKETS = 48, 16
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?>[^>"']+|"[^"]*"|'[^']*')*+(?<=/)>"""
+    r"""|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var wbr br img".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Their text is never part of the page's main text.
-DROPPED = set("head form select button".split())
+DROPPED = set("select button".split())
 SELF_CLOSING = set("p li dt dd tr td th option".split())
 MAIN = re.compile(r"^(article|main|post|entry|story)\b|^content$|article-?body|post-?(body|content)|entry-?content")
 ASIDE = re.compile(r"^(nav|aside|header|footer|dialog)$|menu|sidebar|side-bar|^ads?$|^ad-|-ad$|advert|sponsor|promo|banner|cookie|"
@@ -48,11 +49,12 @@ ASIDE = re.compile(r"^(nav|aside|header|footer|dialog)$|menu|sidebar|side-bar|^a
 
 @dataclass
 class Block:
-    """A block's text, the tag, class and id names above it, and how many of its characters are links."""
+    """A block's text, the tag, class and id names above it, how many of its characters are links, and whether it is in a form."""
 
     text: str
     path: tuple[str, ...]
     linked: int
+    form: bool = False
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -66,7 +68,7 @@ def blocks(page: str | None) -> list[Block]:
         text = " ".join(entities.unescape("".join(parts)).split())
         if text:
             path = tuple(n for tag, names in stack if tag not in INLINE for n in names)
-            out.append(Block(text, path, min(state["linked"], len(text))))
+            out.append(Block(text, path, min(state["linked"], len(text)), any(tag == "form" for tag, _ in stack)))
         parts.clear()
         state["linked"] = 0
 
@@ -101,6 +103,8 @@ def blocks(page: str | None) -> list[Block]:
                 add(" ")
         else:
             flush()
+            if stack and stack[-1][0] == "head" and tag not in VOID:  # what cannot be in a head ends it, closed or not
+                close(len(stack) - 1)
             if tag in SELF_CLOSING:  # <p> ends an open <p>, also one with unclosed <b> in it
                 for k in range(len(stack) - 1, -1, -1):
                     if stack[k][0] == tag:
@@ -123,6 +127,13 @@ def _bucket(name: str) -> int:
     return zlib.crc32(name.encode()) % PATH_BUCKETS
 
 
+def in_forms(page: list[Block]) -> np.ndarray:
+    """Which blocks are part of a form; none where forms hold most of the text, as where one wraps the whole page."""
+    form = np.array([b.form for b in page], bool)
+    size = np.array([len(b.text) for b in page], np.int64)
+    return form & (2 * size[form].sum() <= size.sum())
+
+
 def features(pages: list[list[Block]]) -> np.ndarray:
     """One row per block of all pages: path names, hashed words, and measures of the block."""
     every = [b for page in pages for b in page]
@@ -134,7 +145,7 @@ def features(pages: list[list[Block]]) -> np.ndarray:
         row = known.get(b.path)
         if row is None:
             row = known[b.path] = np.zeros(PATH_BUCKETS + 2, np.float32)
-            row[[_bucket(n) for n in b.path[-12:]]] = 1
+            row[[_bucket(n) for n in b.path[-12:] if n != "form"]] = 1
             row[-2:] = any(MAIN.search(n) for n in b.path), any(ASIDE.search(n) for n in b.path)
         x[k, :PATH_BUCKETS], x[k, -2:] = row[:-2], row[-2:]
     codes, starts, words = coded_words(pa.array([b.text for b in every]))
@@ -147,7 +158,7 @@ def features(pages: list[list[Block]]) -> np.ndarray:
     x[:, -6] = [b.linked / len(b.text) for b in every]
     x[:, -5] = [b.text[-1] in ".!?…\"”»" for b in every]
     x[:, -4] = np.concatenate([np.arange(len(p)) / len(p) for p in pages if p])
-    x[:, -3] = 1
+    x[:, -3] = np.concatenate([in_forms(p) for p in pages])
     return x
 
 
@@ -156,7 +167,7 @@ def labels(page: list[Block]) -> np.ndarray | None:
     main = np.array([any(MAIN.search(n) for n in b.path) for b in page], bool)
     if not main.any():
         return None
-    return main & ~np.array([any(ASIDE.search(n) for n in b.path) for b in page], bool)
+    return main & ~in_forms(page) & ~np.array([any(ASIDE.search(n) for n in b.path) for b in page], bool)
 
 
 class Labeller:
@@ -298,8 +309,8 @@ def train(pages: DataFrame, most: int = TRAIN_PAGES) -> list[np.ndarray] | None:
 
 
 def plain_rule(page: list[Block]) -> np.ndarray:
-    """Where there is nothing to learn from: full sentences with few links, outside marked side parts."""
-    return np.array([len(b.text) > 60 and 3 * b.linked < len(b.text) and not any(ASIDE.search(n) for n in b.path) for b in page], bool)
+    """Where there is nothing to learn from: full sentences with few links, outside forms and marked side parts."""
+    return ~in_forms(page) & np.array([len(b.text) > 60 and 3 * b.linked < len(b.text) and not any(ASIDE.search(n) for n in b.path) for b in page], bool)
 
 
 def extract(pages: DataFrame, weights: list[np.ndarray] | None = None) -> DataFrame:

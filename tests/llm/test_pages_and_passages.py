@@ -69,11 +69,24 @@ PAGE = """<html lang=en><head><title>No</title><style>p{}</style></head><body><h
 def test_blocks_of_a_page():
     got = html_extraction.blocks(PAGE)
     assert [b.text for b in got] == ["Site name", "One", "Two", "We use cookies.", "A & B", "First line goes on.",
-                                     "Second <line> with a link.", "Nice text!", "Related stories", "© us"]
+                                     "Second <line> with a link.", "Search", "Nice text!", "Related stories", "© us"]
+    assert [b.text for b in got if b.form] == ["Search"]
     assert [got[k].linked for k in (0, 1, 6)] == [0, 3, 6]
     assert html_extraction.blocks(None) == html_extraction.blocks("<p> <!-- ") == []
 
 
+def test_no_text_is_lost_to_forms_open_heads_and_custom_tags():
+    def texts(page: str) -> list[str]:
+        return [b.text for b in html_extraction.blocks(page)]
+
+    assert texts("<html><head><title>No</title><meta name=a><body><p>One</p></body></html>") == ["One"]
+    assert texts("<head><title>No</title><p>One<p>Two") == ["One", "Two"]
+    assert texts("<p>One</p><svg-icon></svg-icon><title-bar>Two</title-bar><template-x>Three</template-x><svg a='>'/><p>Four</p><svg><text>no</text></svg>") == [
+        "One", "Two", "Three", "Four"]
+    wrapped = html_extraction.blocks("<body><form><div><p>" + "A sentence of some length. " * 5 + "</p></div></form></body>")
+    assert len(wrapped) == 1 and not html_extraction.in_forms(wrapped).any() and html_extraction.plain_rule(wrapped).all()
+
+
 def test_main_text_of_known_pages(spark, sf001):
     pages = read(spark, sf001, "pages").select("page_id", "url", "html").limit(60).collect()
     rows = [(r.page_id, r.url, r.html, "x") for r in pages] + [(-1, "u", PAGE, "x"), (-2, None, None, None), (-3, "u", "", None), (None, "u", "<p>", None)]
