@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +44,20 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 DROPPED = set("select button".split())
 SELF_CLOSING = set("p li dt dd tr td th option".split())
 MAIN = re.compile(r"^(article|main|post|entry|story)\b|^content$|article-?body|post-?(body|content)|entry-?content")
-ASIDE = re.compile(r"^(nav|aside|header|footer|dialog)$|menu|sidebar|side-bar|^ads?$|^ad-|-ad$|advert|sponsor|promo|banner|cookie|"
-                   r"consent|notice|alert|comment|reply|share|social|related|recommend|breadcrumb|newsletter|subscri|login|popup|modal")
+# Side parts are known by whole words of a name. Names such as has-sidebar describe what is around the text, not the text.
+ASIDE = re.compile(
+    r"^(?:nav|aside|header|footer|dialog)$|^(?!(?:.*[-_])?(?:has|with|without|no|layout)(?:[-_]|$))(?:.*[-_])?(?:(?:sub)?menus?|side[-_]?bars?|ads?|"
+    r"advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|promos?|promotions?|promoted|banners?|cookies?|consent|notices?|alerts?|comments?|reply|replies|"
+    r"shares?|sharing|social|related|recommend(?:ed|ations?)?|breadcrumbs?|newsletters?|subscri(?:be|ptions?)|login|popups?|modals?)(?:[-_].*)?$")
+CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
 
 @dataclass
 class Block:
-    """A block's text, the tag, class and id names above it, how many of its characters are links, and whether it is in a form."""
+    """A block's text, the tag, class and id names of each element above it, how many of its characters are links, and whether it is in a form."""
 
     text: str
-    path: tuple[str, ...]
+    path: tuple[tuple[str, ...], ...]
     linked: int
     form: bool = False
 
@@ -67,7 +72,7 @@ def blocks(page: str | None) -> list[Block]:
     def flush() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
         if text:
-            path = tuple(n for tag, names in stack if tag not in INLINE for n in names)
+            path = tuple(names for tag, names in stack if tag not in INLINE)
             out.append(Block(text, path, min(state["linked"], len(text)), any(tag == "form" for tag, _ in stack)))
         parts.clear()
         state["linked"] = 0
@@ -113,7 +118,9 @@ def blocks(page: str | None) -> list[Block]:
                         continue
                     break
         if tag not in VOID and not m[4].endswith("/"):
-            names = [n for v in NAMES.findall(m[4]) for n in "".join(v).lower().split()] if m[4] else []
+            # Names of the whole page say nothing about its parts.
+            given = NAMES.findall(m[4]) if m[4] and tag not in ("html", "body") else []
+            names = [n for v in given for n in CAMEL.sub("-", "".join(v)).lower().split()]
             stack.append((tag, (tag, *names)))
             state["dropped"] += tag in DROPPED
             state["links"] += tag == "a"
@@ -127,6 +134,31 @@ def _bucket(name: str) -> int:
     return zlib.crc32(name.encode()) % PATH_BUCKETS
 
 
+@lru_cache(1 << 14)
+def _marks(path: tuple[tuple[str, ...], ...]) -> tuple[bool, bool, bool]:
+    """Whether a main-part name and a side name are above a block, and whether no main-part name is nearer than the side name."""
+    main = side = near = False
+    for names in path:
+        own = any(MAIN.search(n) for n in names)
+        main |= own
+        if any(ASIDE.search(n) for n in names):
+            side = near = True
+        elif own:
+            near = False
+    return main, side, near
+
+
+def marked(page: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Which blocks are in a part named as main, and which in one named as a side part.
+
+    A main part may lie in an element with a side name. Where most main text does, that element
+    wraps the page, and the nearer name decides. Otherwise it is a side part, such as a list of related articles.
+    """
+    main, side, near = np.array([_marks(b.path) for b in page], bool).reshape(-1, 3).T
+    size = np.array([len(b.text) for b in page], np.int64)
+    return main, near if size[main & side & ~near].sum() > size[main & ~side].sum() else side
+
+
 def in_forms(page: list[Block]) -> np.ndarray:
     """Which blocks are part of a form; none where forms hold most of the text, as where one wraps the whole page."""
     form = np.array([b.form for b in page], bool)
@@ -140,14 +172,13 @@ def features(pages: list[list[Block]]) -> np.ndarray:
     x = np.zeros((len(every), PATH_BUCKETS + WORD_BUCKETS + 7), np.float32)
     if not every:
         return x
-    known: dict[tuple[str, ...], np.ndarray] = {}
+    known: dict[tuple[tuple[str, ...], ...], np.ndarray] = {}
     for k, b in enumerate(every):
         row = known.get(b.path)
         if row is None:
-            row = known[b.path] = np.zeros(PATH_BUCKETS + 2, np.float32)
-            row[[_bucket(n) for n in b.path[-12:] if n != "form"]] = 1
-            row[-2:] = any(MAIN.search(n) for n in b.path), any(ASIDE.search(n) for n in b.path)
-        x[k, :PATH_BUCKETS], x[k, -2:] = row[:-2], row[-2:]
+            row = known[b.path] = np.zeros(PATH_BUCKETS, np.float32)
+            row[[_bucket(n) for n in [n for names in b.path for n in names][-12:] if n != "form"]] = 1
+        x[k, :PATH_BUCKETS] = row
     codes, starts, words = coded_words(pa.array([b.text for b in every]))
     bucket = np.array([zlib.crc32(w.lower().encode()) % WORD_BUCKETS for w in words.to_pylist()], np.int64)[codes]
     n = np.diff(starts)
@@ -159,15 +190,15 @@ def features(pages: list[list[Block]]) -> np.ndarray:
     x[:, -5] = [b.text[-1] in ".!?…\"”»" for b in every]
     x[:, -4] = np.concatenate([np.arange(len(p)) / len(p) for p in pages if p])
     x[:, -3] = np.concatenate([in_forms(p) for p in pages])
+    x[:, -2:] = np.concatenate([np.transpose(marked(p)) for p in pages])
     return x
 
 
 def labels(page: list[Block]) -> np.ndarray | None:
     """Which blocks lie in the part a page marks as its main one; None where it marks none."""
-    main = np.array([any(MAIN.search(n) for n in b.path) for b in page], bool)
-    if not main.any():
-        return None
-    return main & ~in_forms(page) & ~np.array([any(ASIDE.search(n) for n in b.path) for b in page], bool)
+    main, side = marked(page)
+    wanted = main & ~side & ~in_forms(page)
+    return wanted if wanted.any() else None
 
 
 class Labeller:
@@ -310,7 +341,7 @@ def train(pages: DataFrame, most: int = TRAIN_PAGES) -> list[np.ndarray] | None:
 
 def plain_rule(page: list[Block]) -> np.ndarray:
     """Where there is nothing to learn from: full sentences with few links, outside forms and marked side parts."""
-    return ~in_forms(page) & np.array([len(b.text) > 60 and 3 * b.linked < len(b.text) and not any(ASIDE.search(n) for n in b.path) for b in page], bool)
+    return ~in_forms(page) & ~marked(page)[1] & np.array([len(b.text) > 60 and 3 * b.linked < len(b.text) for b in page], bool)
 
 
 def extract(pages: DataFrame, weights: list[np.ndarray] | None = None) -> DataFrame:

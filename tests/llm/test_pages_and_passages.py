@@ -87,6 +87,16 @@ def test_no_text_is_lost_to_forms_open_heads_and_custom_tags():
     assert len(wrapped) == 1 and not html_extraction.in_forms(wrapped).any() and html_extraction.plain_rule(wrapped).all()
 
 
+def test_side_names_of_wrappers_do_not_cover_the_article():
+    long = "A sentence of some length. " * 5
+    inner = f"<article><p>{long}</p></article><div class='relatedStories'><article><p>Other story</p></article></div><div id=comments><p>Nice</p></div>"
+    for page in (f"<body class='has-sidebar modal'>{inner}</body>", f"<div class=content-with-sidebar>{inner}</div>", f"<div class=sidebar>{inner}</div>"):
+        cut = html_extraction.blocks(page)
+        assert html_extraction.labels(cut)[[0, 2]].tolist() == [True, False], page
+    assert html_extraction.labels(html_extraction.blocks(f"<body class=has-sidebar>{inner}")).tolist() == [True, False, False]
+    assert html_extraction.plain_rule(html_extraction.blocks(f"<body class=has-sidebar><div class=content-with-sidebar><p>{long}")).all()
+
+
 def test_main_text_of_known_pages(spark, sf001):
     pages = read(spark, sf001, "pages").select("page_id", "url", "html").limit(60).collect()
     rows = [(r.page_id, r.url, r.html, "x") for r in pages] + [(-1, "u", PAGE, "x"), (-2, None, None, None), (-3, "u", "", None), (None, "u", "<p>", None)]
