@@ -319,18 +319,29 @@ def _by_page(pages: list[list[Block]]) -> list[np.ndarray]:
 
 
 def train(pages: DataFrame, most: int = TRAIN_PAGES) -> list[np.ndarray] | None:
-    """Weights fitted on up to ``most`` pages that mark their main part; None where there is none."""
+    """Weights fitted on up to ``most`` pages that mark their main part; None where no page does.
+
+    A share of all pages is searched for them, and a larger one until it holds enough.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [blocks(h.as_py()) for h in batch.column("html")]
-            for page, x in zip(cut, _by_page(cut)):
-                y = labels(page)
-                if y is not None:
-                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), pa.array([y.tobytes()], pa.binary())], ["x", "y"])
-
-    sample = pages.select("html").orderBy(F.xxhash64("html"), "html").limit(most)
-    rows = sample.mapInArrow(describe, "x binary, y binary").collect()
+            for part in slices(batch, "html", 4 << 20):
+                cut = [blocks(h.as_py()) for h in part.column("html")]
+                wanted = [labels(page) for page in cut]
+                own = [k for k, y in enumerate(wanted) if y is not None]
+                x = _by_page([cut[k] for k in own])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("draw").take(pa.array(own, pa.int64())), pa.array([v.tobytes() for v in x], pa.binary()),
+                     pa.array([wanted[k].tobytes() for k in own], pa.binary())], ["draw", "x", "y"])
+
+    drawn = pages.select("html", (F.xxhash64("html") / float(2 ** 64) + 0.5).alias("draw"))
+    share = min(1.0, 2 * most / max(pages.count(), 1))
+    while True:
+        rows = drawn.where(F.col("draw") <= share).mapInArrow(describe, "draw double, x binary, y binary").orderBy("draw", "x").limit(most).collect()
+        if len(rows) == most or share == 1:
+            break
+        share = min(1.0, 4 * share)
     if not rows:
         return None
     wanted = [np.frombuffer(r.y, bool) for r in rows]

@@ -115,6 +115,17 @@ def test_pages_without_a_marked_main_part(spark):
     assert html_extraction.extract(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_training_finds_the_few_pages_that_mark_their_main_part(spark, monkeypatch):
+    pages = [(i, "u", f"<div><p>Page {i} has text.</p></div>", "x") for i in range(2000)]
+    pages += [(i, "u", f"<article><p>Page {i} has text.</p></article>", "x") for i in range(2000, 2012)]
+    seen = []
+    monkeypatch.setattr(html_extraction.Labeller, "train", lambda self, x, wanted: seen.append(len(x)))
+    for most in (5, 20):
+        assert html_extraction.train(spark.createDataFrame(pages, PAGES), most) is not None
+    assert seen == [5, 12]
+    assert html_extraction.train(spark.createDataFrame(pages[:2000], PAGES), 20) is None
+
+
 def test_held_out_blocks_without_markup(spark, sf001):
     """The network tells main text from the rest on unseen pages whose path names are hidden."""
     pages = read(spark, sf001, "pages")
