@@ -32,7 +32,10 @@ from .common import slices
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 LONG_HEX = re.compile("[0-9a-f]{24,}")
+# The tests set few ordinary words aside that are much shorter, and would report the others as random.
 CANDIDATE = re.compile("[A-Za-z0-9+/_-]{24,}")
+# No alphabet has signs of both kinds, so in a run with both, those of one kind are borders, as in an address.
+PARTS = [re.compile("[A-Za-z0-9_-]{24,}"), re.compile("[A-Za-z0-9+/]{24,}")]
 
 # What a text must hold for each pattern to have a chance, as scanned for in whole batches.
 HINTS = {"assign": "[pP][aA][sS][sS][wW]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY]",
@@ -106,6 +109,19 @@ def weight(length: int) -> float:
     return min(length, 160) / 40
 
 
+def candidates(text: str, start: int, end: int) -> list[tuple[int, int, float]]:
+    """The strings to test in a run of encoding characters, as (start, end, weighted p-value), none overlapping."""
+    if _alphabet(text[start:end]) is not None:
+        return [(start, end, randomness(text[start:end]) / weight(end - start))]
+    parts = [(m.start(), m.end(), randomness(m[0]) / weight(m.end() - m.start())) for p in PARTS for m in p.finditer(text, start, end)]
+    chosen: list[tuple[int, int, float]] = []
+    # Of overlapping parts, one that looks random comes before one that does not, then the longer one.
+    for a, b, p in sorted(parts, key=lambda x: (x[2] <= FALSE_SHARE, x[0] - x[1], x[0])):
+        if all(b <= c or d <= a for c, d, _ in chosen):
+            chosen.append((a, b, p))
+    return sorted(chosen)
+
+
 def find(text: str, kinds: set[str]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, float]]]:
     """Spans (start, kind, end) of the known formats, and candidates (start, end, weighted p-value) outside them."""
     spans = []
@@ -120,8 +136,7 @@ def find(text: str, kinds: set[str]) -> tuple[list[tuple[int, int, int]], list[t
     tested = []
     if "random" in kinds:
         for m in CANDIDATE.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in spans):
-                tested.append((m.start(), m.end(), randomness(m[0]) / weight(m.end() - m.start())))
+            tested += [(c, d, p) for c, d, p in candidates(text, m.start(), m.end()) if not any(a < d and c < b for a, _, b in spans)]
     return spans, tested
 
 

@@ -86,6 +86,21 @@ def test_random_strings_are_told_from_words(spark):
     assert sum("random" in got[i] for i in range(200, 400)) <= 4
 
 
+def test_random_strings_are_found_in_addresses(spark):
+    rng = random.Random(6)
+
+    def key(alphabet: str, signs: str) -> str:
+        return signs.join("".join(rng.choice(secret_scan.ALPHABETS[alphabet]) for _ in range(21)) for _ in range(2))
+
+    texts = [f"https://a.example.com/reset/{key('base64url', '-')} now" for _ in range(100)]
+    texts += [f"see user-key_{key('base64', '/')} now" for _ in range(100)]
+    texts += [f"https://a.example.com/{'-'.join(rng.choice(['customer', 'order', 'report', 'total', 'value']) for _ in range(8))}/index_page" for _ in range(200)]
+    got = {r.doc_id: r.spans for r in secret_scan.scan(frame(spark, texts)).collect()}
+    assert sum(f"random:28:{len(texts[i]) - 4}" in got[i] for i in range(100)) >= 90
+    assert sum(f"random:13:{len(texts[i]) - 4}" in got[i] for i in range(100, 200)) >= 90
+    assert sum("random" in got[i] for i in range(200, 400)) <= 4
+
+
 @pytest.mark.parametrize("repeat", [1, 40])
 def test_scores_match_plain_python(spark, repeat):
     rng = random.Random(9)
