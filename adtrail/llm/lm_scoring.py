@@ -13,7 +13,9 @@ Words are known by a 64-bit hash. Pairs are partitioned by the hash of their fir
 each partition counts its pairs and joins the counts back to them. Pairs that are too
 rare go on, partitioned by their second word, to meet the table of word counts. The few
 words that make up a large share of all text are in a table of bounded size that every
-task has. Their pairs are spread by the second word, so no partition gets them all.
+task has. Their pairs are spread by the second word, so no partition gets them all. Pairs
+that are as frequent themselves are counted by sums within tasks first, and scored where
+the text is read.
 
 Pairs travel as blocks, one row per task, partition and stretch of text, since a row per
 pair would take several times the space and time. They are handled in ``ROUNDS`` parts, of
@@ -37,7 +39,7 @@ from .common import coded_words, free_shuffles, slices, store
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-# Words with at least this share of all words are frequent, so there are 1 / FREQUENT of them at most.
+# Words and pairs with at least this share of all words are frequent, and all that would fill a partition by themselves.
 FREQUENT = 0.002
 ROUNDS = 2
 # Pairs that one partition holds.
@@ -79,7 +81,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 class Frequent:
-    """Counts of the frequent words, 0 for all others."""
+    """Counts of the frequent words or pairs, 0 for all others."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
@@ -90,6 +92,60 @@ class Frequent:
         return np.where(self.words[at] == keys, self.counts[at], 0)
 
 
+def _neighbours(text: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's document, the word before it (0 for a text's first one) and the word itself."""
+    codes, starts, words = coded_words(text.column("text"))
+    word = word_keys(words)[codes]
+    before = np.concatenate([np.zeros(1, np.int64), word[:-1]])[: len(word)]
+    before[starts[:-1][np.diff(starts) > 0]] = 0
+    return np.repeat(text.column("doc_id").to_numpy(), np.diff(starts)), before, word
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair."""
+    return (before.view(np.uint64) * MIX ^ word.view(np.uint64)).view(np.int64)
+
+
+def _frequent_pairs(docs: DataFrame, frequent, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the pairs that occur ``least`` times or more; both their words are frequent."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = Frequent(*frequent.value)
+        for batch in batches:
+            for text in slices(batch, "text", 4 << 20):
+                _, before, word = _neighbours(text)
+                both = often(word) > 0
+                both[both] = often(before[both]) > 0
+                keys, n = np.unique(pair_keys(before[both], word[both]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["pair", "n"])
+
+    rows = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(least)).collect()
+    return np.array([r.pair for r in rows], np.int64), np.array([r.n for r in rows], np.int64)
+
+
+def _frequent_scores(docs: DataFrame, frequent, pairs, floor: float, min_count: int) -> DataFrame:
+    """Each text's sums over its frequent pairs, 0 where it has none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, together = Frequent(*frequent.value), Frequent(*pairs.value)
+        for batch in batches:
+            for text in slices(batch, "text", 4 << 20):
+                doc, before, word = _neighbours(text)
+                n = together(pair_keys(before, word))
+                doc, before, word, n = doc[n > 0], before[n > 0], word[n > 0], n[n > 0]
+                rare = n < min_count
+                score = np.where(rare, np.log(often(word)) + floor, np.log(n / often(before)))
+                # Every document has a row, also one without such pairs.
+                ids, which = np.unique(np.concatenate([text.column("doc_id").to_numpy(), doc]), return_inverse=True)
+                which = which[text.num_rows:]
+                sums = [np.bincount(which, w, len(ids)) for w in (np.ones(len(doc)), rare, score)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), *(pa.array(x.astype(np.int64)) for x in sums[:2]), pa.array(sums[2])],
+                    ["doc_id", "n_words", "n_backed_off", "log_score"])
+
+    return docs.mapInArrow(run, SUMS)
+
+
 def blocks(doc: np.ndarray, part: np.ndarray, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     """Cut rows into one block per part, each sorted by its first column."""
     order = np.lexsort((first, part))
@@ -105,24 +161,22 @@ def _table(rows: list[tuple[int, bytes, bytes, bytes]]) -> dict:
         name: pa.array(c, pa.binary()) for name, c in zip(("doc", "first", "second"), columns[1:])}}
 
 
+SUMS = "doc_id long, n_words long, n_backed_off long, log_score double"
 BLOCKS = "part long, doc binary, first binary, second binary"
 SCORED = -1
 
 
-def _pairs(docs: DataFrame, frequent, parts: int, rounds: int, turn: int) -> DataFrame:
-    """Blocks of (document, word before, word) by part; the word before a text's first one is 0."""
+def _pairs(docs: DataFrame, frequent, pairs, parts: int, rounds: int, turn: int) -> DataFrame:
+    """Blocks of (document, word before, word) by part, without the frequent pairs; the word before a text's first one is 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = Frequent(*frequent.value)
+        often, together = Frequent(*frequent.value), Frequent(*pairs.value)
         for batch in batches:
             for text in slices(batch, "text", 4 << 20):
-                codes, starts, words = coded_words(text.column("text"))
-                word = word_keys(words)[codes]
-                before = np.concatenate([np.zeros(1, np.int64), word[:-1]])[: len(word)]
-                before[starts[:-1][np.diff(starts) > 0]] = 0
-                doc = np.repeat(text.column("doc_id").to_numpy(), np.diff(starts))
+                doc, before, word = _neighbours(text)
                 part = (before.view(np.uint64) ^ np.where(often(before) > 0, word, 0).view(np.uint64) * MIX) % np.uint64(parts * rounds)
                 own = part % np.uint64(rounds) == turn
+                own[own] = together(pair_keys(before[own], word[own])) == 0
                 yield pa.RecordBatch.from_pydict(_table(list(blocks(doc[own], (part[own] // np.uint64(rounds)).astype(np.int64), before[own], word[own]))))
 
     return docs.mapInArrow(run, BLOCKS)
@@ -135,18 +189,17 @@ def _sums(doc: np.ndarray, score: np.ndarray, rare: bool) -> tuple[int, bytes, b
     return SCORED, packed(ids), packed(n * 2 + rare), np.bincount(which, score, minlength=len(ids)).tobytes()
 
 
-def _part_scores(docs: DataFrame, words: DataFrame, frequent, total: int, min_count: int, backoff: float, rounds: int,
+def _part_scores(docs: DataFrame, words: DataFrame, frequent, pairs, total: int, min_count: int, floor: float, rounds: int,
                  turn: int) -> DataFrame:
     """Each document's sums over the pairs of one round."""
     parts = max(1, -(-total // (PARTITION_PAIRS * rounds)))
-    floor = math.log(backoff / max(total, 1))
 
     def join_counts(table: pa.Table) -> pa.Table:
         """Score a part's pairs by their counts in it; pairs too rare go on, by their word."""
         often = Frequent(*frequent.value)
         doc, before = (np.concatenate([unpacked(x.as_py()) for x in table.column(c)]) for c in ("doc", "first"))
         word = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table.column("second")])
-        _, which, n = np.unique(before.view(np.uint64) * MIX ^ word.view(np.uint64), return_inverse=True, return_counts=True)
+        _, which, n = np.unique(pair_keys(before, word), return_inverse=True, return_counts=True)
         pair = n[which]
         _, which, n = np.unique(before, return_inverse=True, return_counts=True)
         known = often(before)
@@ -179,14 +232,14 @@ def _part_scores(docs: DataFrame, words: DataFrame, frequent, total: int, min_co
                     [pa.array(unpacked(doc)), pa.array(n // 2), pa.array(n // 2 * (n % 2)), pa.array(np.frombuffer(score, np.float64))],
                     ["doc_id", "n_words", "n_backed_off", "log_score"])
 
-    joined, path = store(_pairs(docs, frequent, parts, rounds, turn).groupBy("part").applyInArrow(join_counts, BLOCKS), "word-pairs")
+    joined, path = store(_pairs(docs, frequent, pairs, parts, rounds, turn).groupBy("part").applyInArrow(join_counts, BLOCKS), "word-pairs")
     free_shuffles(docs.sparkSession)
     # A word's part is its hash modulo the number of parts, taken as unsigned as in the blocks.
     of = F.pmod(F.pmod("word", F.lit(parts)) + F.when(F.col("word") < 0, F.lit(2 ** 64 % parts)).otherwise(0), F.lit(parts))
     rare = joined.where(F.col("part") != SCORED).groupBy("part").cogroup(
         words.select(of.alias("part"), "word", "n").groupBy("part")).applyInArrow(join_words, BLOCKS)
     every = joined.where(F.col("part") == SCORED).unionByName(rare)
-    sums = every.mapInArrow(rows, "doc_id long, n_words long, n_backed_off long, log_score double").groupBy("doc_id").agg(
+    sums = every.mapInArrow(rows, SUMS).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")]).checkpoint()
     remove_own_folder(docs.sparkSession, path)
     return sums
@@ -206,15 +259,17 @@ def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF,
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     words, path = store(_counted(docs), "word-counts")
     total = words.where("word != 0").agg(F.sum("n")).first()[0] or 0
-    # At most 1 / FREQUENT words, and the start of texts.
-    rows = words.where((F.col("n") >= F.lit(FREQUENT * total)) | (F.col("word") == 0)).collect()
+    least = min(FREQUENT * total, PARTITION_PAIRS)
+    # At most total / least words, and the start of texts.
+    rows = words.where((F.col("n") >= F.lit(least)) | (F.col("word") == 0)).collect()
     frequent = spark.sparkContext.broadcast((np.array([r.word for r in rows], np.int64), np.array([r.n for r in rows], np.int64)))
-    sums = []
+    pairs = spark.sparkContext.broadcast(_frequent_pairs(docs, frequent, least))
+    floor = math.log(backoff / max(total, 1))
+    sums = [_frequent_scores(docs, frequent, pairs, floor, min_count)]
     for turn in range(rounds):
-        sums.append(_part_scores(docs, words, frequent, total, min_count, backoff, rounds, turn))
+        sums.append(_part_scores(docs, words, frequent, pairs, total, min_count, floor, rounds, turn))
         free_shuffles(spark)
     remove_own_folder(spark, path)
-    sums.append(docs.select("doc_id", *[F.lit(0).cast("long").alias(c) for c in ("n_words", "n_backed_off")], F.lit(0.0).alias("log_score")))
     every = reduce(DataFrame.unionByName, sums).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
     return every.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).withColumn(

@@ -119,3 +119,19 @@ def test_scores_match_plain_python(spark, repeat):
         assert got[i].n_words == len(s) - 1
         assert got[i].n_backed_off == sum(pair[p] < 2 for p in zip(s, s[1:]))
     assert len(got) == len(texts) and got[0].mean_log_score is None
+
+
+def test_a_frequent_pair_does_not_fill_one_partition(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = ["of the " * 50 + " ".join(f"w{rng.randrange(3000)}" for _ in range(100)) for _ in range(300)]
+    sizes, plain = [], lm_scoring._pairs
+
+    def measured(*args):
+        pairs = plain(*args)
+        sizes.extend(r.n for r in pairs.groupBy("part").agg(lm_scoring.F.expr("sum(length(second)) / 8 AS n")).collect())
+        return pairs
+
+    monkeypatch.setattr(lm_scoring, "_pairs", measured)
+    monkeypatch.setattr(lm_scoring, "PARTITION_PAIRS", 2000)
+    got = lm_scoring.score(frame(spark, texts)).collect()
+    assert max(sizes) < 4000 and all(r.n_words == 200 for r in got)
