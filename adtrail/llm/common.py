@@ -66,6 +66,21 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes[filled], starts, coded.dictionary
 
 
+def term_table(kept: str) -> bytes:
+    """A table for :func:`translated`: capitals become small letters, ASCII characters not in ``kept`` become spaces."""
+    return bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).lower() in kept else 0x20 for b in range(256))
+
+
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts with each ASCII byte replaced by its entry in ``table``; null texts become empty."""
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    if not len(texts) or texts.buffers()[2] is None:
+        return texts
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1]
+    body = memoryview(texts.buffers()[2])[offsets[0]: offsets[-1]].tobytes().translate(table)
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer((offsets - offsets[0]).tobytes()), pa.py_buffer(body)])
+
+
 def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write a large intermediate table as Parquet to the shared work folder: the stored table and its path.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, html_extraction, language_id, lm_scoring, mixing, packing, quality_rules, repeated_passages, secret_scan, simhash
+from . import (exact_dedup, html_extraction, language_id, lexical_search, lm_scoring, mixing, packing, personal_data, quality_rules,
+               repeated_passages, secret_scan, simhash, source_divergence)
 from .common import read
 
 
@@ -68,3 +69,19 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages that repeat earlier text from every document."""
     found = repeated_passages.remove_repeats(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, payment cards and phone numbers in every document."""
+    found = personal_data.scan(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the words that the sources of each language use."""
+    return source_divergence.compare(read(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by the words they share."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
