@@ -166,3 +166,39 @@ def component_members(id_records: DataFrame, linkage: DataFrame | None = None) -
     people = linkage.select("component").distinct()
     return (people.join(gathered, "component", "left")
             .select("component", F.coalesce("ids", F.array().cast("array<string>")).alias("ids")))
+
+
+def shared_ids(log: DataFrame) -> DataFrame:
+    """``id, records, partners``: how often each device id occurs, and with how many other ids.
+
+    An id with very many partners is a placeholder that would merge strangers. Each
+    record gives the pairs of its at most 15 ids, an id with itself included. Pairs are counted by both ids, so
+    the partners of such an id are spread over all tasks, and only their number is gathered.
+    """
+    ids = explode_kept(identified_records(log), ["user_ids"], F.col("user_ids"), "id")
+    pairs = explode_kept(ids, ["id"], F.col("user_ids"), "other").groupBy("id", "other").agg(F.count(F.lit(1)).alias("n"))
+    alone = F.col("id") == F.col("other")
+    return pairs.groupBy("id").agg(F.sum(F.when(alone, F.col("n"))).alias("records"), F.count_if(~alone).alias("partners"))
+
+
+def update_labels(labels: DataFrame, new_log: DataFrame) -> DataFrame:
+    """Add new records to stored person labels: ``id, old_component, component`` for every id.
+
+    ``labels`` is ``id, component``. Persons stored before count as one vertex each, named by
+    their label, so only the new records' links are solved, however many records the labels came from. As a label is
+    its group's smallest id, the smallest label of merged persons is the smallest id of all.
+    ``old_component`` is null for ids not stored before.
+    """
+    ensure_checkpoint_dir(new_log.sparkSession)
+    edges = identity_edges(new_log).checkpoint()
+    nodes = edges.select(F.col("dst").alias("id")).distinct().join(labels, "id", "left").select(
+        "id", F.col("component").alias("old_component"), F.coalesce("component", "id").alias("node")).checkpoint()
+    ends = {side: nodes.select(F.col("id").alias(side), F.col("node").alias(f"{side}_node")) for side in ("src", "dst")}
+    joined = edges.join(ends["src"], "src").join(ends["dst"], "dst").select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"))
+    merged = connected_components(joined).select(F.col("id").alias("node"), F.col("component").alias("merged")).checkpoint()
+    # Only labels that a smaller one replaces matter to the ids stored before.
+    moved = merged.where("node != merged")
+    stored = labels.join(moved, labels["component"] == moved["node"], "left").select(
+        "id", F.col("component").alias("old_component"), F.coalesce("merged", "component").alias("component"))
+    added = nodes.where("old_component IS NULL").join(merged, "node").select("id", "old_component", F.col("merged").alias("component"))
+    return stored.unionByName(added)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import identity, profiles
 from ..session import ensure_checkpoint_dir, read_table, work_path
@@ -81,3 +82,27 @@ def profile_merge_job(spark: SparkSession, tables_dir: str, out_path: str | None
     out_path = out_path or work_path(spark, "merged-profiles")
     return merge_profile_lines(spark, _t(spark, tables_dir, "id_records"), _t(spark, tables_dir, "profile_lines"),
                                out_path)
+
+
+def shared_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other ids each device id was seen with, to find placeholder ids."""
+    return identity.shared_ids(_t(spark, tables_dir, "ad_log"))
+
+
+def identity_update_job(spark: SparkSession, tables_dir: str, day: str = "2026-05-07", labels_path: str | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """Add one day's records to the stored person labels: the ids whose label is new or has changed.
+
+    ``labels_path`` holds the labels stored before (``id, component``). Without it they are first built and stored from
+    all records of other days. The labels of all ids after the update are written to ``out_path``, a new table, so a failed
+    run leaves the old one as it was.
+    """
+    log = _t(spark, tables_dir, "ad_log")
+    is_new = F.coalesce(F.col("requestdate").startswith(day), F.lit(False))
+    if labels_path is None:
+        labels_path = work_path(spark, "person-labels")
+        identity.identity_components(log.where(~is_new)).write.parquet(labels_path)
+    out_path = out_path or work_path(spark, "person-labels")
+    # The earlier label stays beside the new one, so the changes can be read from the stored table.
+    identity.update_labels(spark.read.parquet(labels_path).select("id", "component"), log.where(is_new)).write.parquet(out_path)
+    return spark.read.parquet(out_path).where("old_component IS NULL OR old_component != component").select("id", "old_component", "component")

@@ -51,7 +51,7 @@ def start_funnel_stream(spark: SparkSession, source: str, publish_path: str, che
     totals = running_totals(reader.parquet(source), rules)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{publish_path}/batch-{batch_id:012d}")
+        batch.write.mode("overwrite").parquet(batch_path(publish_path, batch_id))
 
     writer = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
@@ -59,19 +59,32 @@ def start_funnel_stream(spark: SparkSession, source: str, publish_path: str, che
     return writer.start()
 
 
-def _newest(spark: SparkSession, publish_path: str) -> str:
-    """The folder of the last batch whose totals are complete."""
+def batch_path(publish_path: str, batch_id: int) -> str:
+    """The folder for the totals after one batch; later batches sort after earlier ones."""
+    return f"{publish_path}/batch-{batch_id:012d}"
+
+
+def newest_batch(spark: SparkSession, publish_path: str, before: int | None = None) -> str | None:
+    """The folder of the last batch, or of the last one before batch ``before``, whose totals are complete."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{publish_path}/batch-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    if not found:
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [f.getPath().getParent() for f in found]
+    if before is not None:
+        folders = [f for f in folders if f.getName() < batch_path("", before)[1:]]
+    return max((f.toString() for f in folders), default=None)
+
+
+def newest_totals(spark: SparkSession, publish_path: str) -> DataFrame:
+    """The totals after the last complete batch."""
+    newest = newest_batch(spark, publish_path)
+    if newest is None:
         raise FileNotFoundError(f"nothing published in {publish_path} yet")
-    return max(f.getPath().getParent().toString() for f in found)
+    return spark.read.parquet(newest)
 
 
 def published_report(spark: SparkSession, publish_path: str, rules: str = "core") -> DataFrame:
     """The latest published totals as a finished report (bigint counts, double money)."""
-    totals = spark.read.parquet(_newest(spark, publish_path))
-    return totals.select(*_KEYS, *finish_measure_columns(rules))
+    return newest_totals(spark, publish_path).select(*_KEYS, *finish_measure_columns(rules))
 
 
 def finished_columns() -> list[str]:
