@@ -6,7 +6,8 @@ the whole corpus:
     S(w | v) = n(v w) / n(v)               if the pair occurs often enough
              = BACKOFF * n(w) / N          otherwise
 
-Scores are logarithms, summed per document. A pair counts from ``min_count``
+Here n(v) is the number of all occurrences of v, also at the end of a text, and N that of all
+words. Scores are logarithms, summed per document. A pair counts from ``min_count``
 occurrences on, so no text is predicted by itself alone.
 
 Words are known by a 64-bit hash. Pairs are partitioned by the hash of their first word:
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, remove_own_folder
-from .common import coded_words, free_shuffles, slices, store
+from .common import coded_words, free_shuffles, slices, small_batches, store
 
 BACKOFF = 0.4
 MIN_COUNT = 2
@@ -44,6 +45,9 @@ FREQUENT = 0.002
 ROUNDS = 2
 # Pairs that one partition holds.
 PARTITION_PAIRS = 500_000
+# Text and rows that a Python worker handles at once.
+SLICE = 2 << 20
+BATCH_ROWS = 2000
 NO_ID = -(2 ** 63)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +73,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", SLICE):
                 codes, starts, words = coded_words(part.column("text"))
                 n = np.bincount(codes, minlength=len(words))
                 # The start of a text counts as the word before its first one.
@@ -92,13 +96,21 @@ class Frequent:
         return np.where(self.words[at] == keys, self.counts[at], 0)
 
 
-def _neighbours(text: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's document, the word before it (0 for a text's first one) and the word itself."""
+def _neighbours(text: pa.RecordBatch, ends: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's document, the word before it (0 for a text's first one) and the word itself.
+
+    With ``ends``, the last word of each text also stands before a 0.
+    """
     codes, starts, words = coded_words(text.column("text"))
     word = word_keys(words)[codes]
     before = np.concatenate([np.zeros(1, np.int64), word[:-1]])[: len(word)]
-    before[starts[:-1][np.diff(starts) > 0]] = 0
-    return np.repeat(text.column("doc_id").to_numpy(), np.diff(starts)), before, word
+    held = np.diff(starts) > 0
+    before[starts[:-1][held]] = 0
+    doc = np.repeat(text.column("doc_id").to_numpy(), np.diff(starts))
+    if ends:
+        last = starts[1:][held] - 1
+        doc, before, word = (np.concatenate(x) for x in ((doc, doc[last]), (before, word[last]), (word, np.zeros(len(last), np.int64))))
+    return doc, before, word
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -112,7 +124,7 @@ def _frequent_pairs(docs: DataFrame, frequent, least: float) -> tuple[np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = Frequent(*frequent.value)
         for batch in batches:
-            for text in slices(batch, "text", 4 << 20):
+            for text in slices(batch, "text", SLICE):
                 _, before, word = _neighbours(text)
                 both = often(word) > 0
                 both[both] = often(before[both]) > 0
@@ -129,7 +141,7 @@ def _frequent_scores(docs: DataFrame, frequent, pairs, floor: float, min_count:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, together = Frequent(*frequent.value), Frequent(*pairs.value)
         for batch in batches:
-            for text in slices(batch, "text", 4 << 20):
+            for text in slices(batch, "text", SLICE):
                 doc, before, word = _neighbours(text)
                 n = together(pair_keys(before, word))
                 doc, before, word, n = doc[n > 0], before[n > 0], word[n > 0], n[n > 0]
@@ -140,7 +152,7 @@ def _frequent_scores(docs: DataFrame, frequent, pairs, floor: float, min_count:
                 which = which[text.num_rows:]
                 sums = [np.bincount(which, w, len(ids)) for w in (np.ones(len(doc)), rare, score)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), *(pa.array(x.astype(np.int64)) for x in sums[:2]), pa.array(sums[2])],
+                    [pa.array(ids), *(pa.array(x.astype(np.int64)) for x in sums[:2]), pa.array(sums[2].astype(np.float64))],
                     ["doc_id", "n_words", "n_backed_off", "log_score"])
 
     return docs.mapInArrow(run, SUMS)
@@ -167,15 +179,19 @@ SCORED = -1
 
 
 def _pairs(docs: DataFrame, frequent, pairs, parts: int, rounds: int, turn: int) -> DataFrame:
-    """Blocks of (document, word before, word) by part, without the frequent pairs; the word before a text's first one is 0."""
+    """Blocks of (document, word before, word) by part, without the frequent pairs.
+
+    The word before a text's first one is 0, and so is the word after its last one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, together = Frequent(*frequent.value), Frequent(*pairs.value)
         for batch in batches:
-            for text in slices(batch, "text", 4 << 20):
-                doc, before, word = _neighbours(text)
+            for text in slices(batch, "text", SLICE):
+                doc, before, word = _neighbours(text, ends=True)
                 part = (before.view(np.uint64) ^ np.where(often(before) > 0, word, 0).view(np.uint64) * MIX) % np.uint64(parts * rounds)
-                own = part % np.uint64(rounds) == turn
+                # The count of a frequent word is known, so the ends of texts matter only for the others.
+                own = (part % np.uint64(rounds) == turn) & ((word != 0) | (often(before) == 0))
                 own[own] = together(pair_keys(before[own], word[own])) == 0
                 yield pa.RecordBatch.from_pydict(_table(list(blocks(doc[own], (part[own] // np.uint64(rounds)).astype(np.int64), before[own], word[own]))))
 
@@ -186,7 +202,7 @@ def _sums(doc: np.ndarray, score: np.ndarray, rare: bool) -> tuple[int, bytes, b
     """A block of each document's words, of how many are backed off, and summed score."""
     ids, which = np.unique(doc, return_inverse=True)
     n = np.bincount(which, minlength=len(ids))
-    return SCORED, packed(ids), packed(n * 2 + rare), np.bincount(which, score, minlength=len(ids)).tobytes()
+    return SCORED, packed(ids), packed(n * 2 + rare), np.bincount(which, score, minlength=len(ids)).astype(np.float64).tobytes()
 
 
 def _part_scores(docs: DataFrame, words: DataFrame, frequent, pairs, total: int, min_count: int, floor: float, rounds: int,
@@ -204,6 +220,8 @@ def _part_scores(docs: DataFrame, words: DataFrame, frequent, pairs, total: int,
         _, which, n = np.unique(before, return_inverse=True, return_counts=True)
         known = often(before)
         alone = np.where(known > 0, known, n[which])
+        # The ends of texts are counted, not scored.
+        doc, word, pair, alone = (x[word != 0] for x in (doc, word, pair, alone))
         found = pair >= min_count
         rows = [_sums(doc[found], np.log(pair[found] / alone[found]), False)] if found.any() else []
         doc, word = doc[~found], word[~found]
@@ -254,9 +272,18 @@ def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF,
     of their own and summed; other columns are ignored. Pairs are handled in ``rounds``
     parts, by first word, of which only one is on disk at a time.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    with small_batches(spark, BATCH_ROWS):
+        sums = _scores(docs, min_count, backoff, rounds)
+    return sums.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).withColumn(
+        "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+
+
+def _scores(docs: DataFrame, min_count: int, backoff: float, rounds: int) -> DataFrame:
+    """Each document's sums over all its words."""
+    spark = docs.sparkSession
     words, path = store(_counted(docs), "word-counts")
     total = words.where("word != 0").agg(F.sum("n")).first()[0] or 0
     least = min(FREQUENT * total, PARTITION_PAIRS)
@@ -265,12 +292,10 @@ def score(docs: DataFrame, min_count: int = MIN_COUNT, backoff: float = BACKOFF,
     frequent = spark.sparkContext.broadcast((np.array([r.word for r in rows], np.int64), np.array([r.n for r in rows], np.int64)))
     pairs = spark.sparkContext.broadcast(_frequent_pairs(docs, frequent, least))
     floor = math.log(backoff / max(total, 1))
-    sums = [_frequent_scores(docs, frequent, pairs, floor, min_count)]
+    sums = [_frequent_scores(docs, frequent, pairs, floor, min_count).checkpoint()]
     for turn in range(rounds):
         sums.append(_part_scores(docs, words, frequent, pairs, total, min_count, floor, rounds, turn))
         free_shuffles(spark)
     remove_own_folder(spark, path)
-    every = reduce(DataFrame.unionByName, sums).groupBy("doc_id").agg(
+    return reduce(DataFrame.unionByName, sums).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
-    return every.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))).withColumn(
-        "mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -109,11 +109,11 @@ def test_scores_match_plain_python(spark, repeat):
     got = {r.doc_id: r for r in lm_scoring.score(frame(spark, texts)).collect()}
     split = [["<s>", *(t or "").split()] for t in texts]
     one = Counter(w for s in split for w in s[1:])
-    first = Counter(w for s in split for w in s[:-1])
+    one["<s>"] = sum(len(s) > 1 for s in split)
     pair = Counter(p for s in split for p in zip(s, s[1:]))
-    total = sum(one.values())
+    total = sum(one.values()) - one["<s>"]
     for i, s in enumerate(split):
-        score = sum(math.log(pair[v, w] / (one[v] if one[v] >= 0.002 * total else first[v])) if pair[v, w] > 1
+        score = sum(math.log(pair[v, w] / one[v]) if pair[v, w] > 1
                     else math.log(0.4 * one[w] / total) for v, w in zip(s, s[1:]))
         assert math.isclose(got[i].log_score, score, abs_tol=1e-6), (i, s)
         assert got[i].n_words == len(s) - 1
@@ -121,6 +121,23 @@ def test_scores_match_plain_python(spark, repeat):
     assert len(got) == len(texts) and got[0].mean_log_score is None
 
 
+@pytest.mark.parametrize("texts", [[None, ""], [" "], ["only rare words here"], ["the end"] * 3 + [None] * 5, [f"a{i} b{i} c{i}" for i in range(2000)]])
+def test_scores_of_texts_without_frequent_pairs(spark, texts):
+    got = lm_scoring.score(frame(spark, texts).repartition(7)).collect()
+    assert sorted((r.doc_id, r.n_words) for r in got) == [(i, len((t or "").split())) for i, t in enumerate(texts)]
+
+
+def test_unrelated_texts_do_not_change_the_count_of_a_word(spark):
+    texts = ["foo bar"] * 4 + ["x foo"] * 4
+
+    def chance(more: list[str]) -> float:
+        r = next(r for r in lm_scoring.score(frame(spark, texts + more)).collect() if r.doc_id == 0)
+        # The first word follows the start of a text in 4 of all texts.
+        return r.log_score - math.log(4 / (8 + len(more)))
+
+    assert math.isclose(chance([]), math.log(0.5)) and math.isclose(chance([f"a{i} b{i} c{i}" for i in range(3000)]), math.log(0.5))
+
+
 def test_a_frequent_pair_does_not_fill_one_partition(spark, monkeypatch):
     rng = random.Random(3)
     texts = ["of the " * 50 + " ".join(f"w{rng.randrange(3000)}" for _ in range(100)) for _ in range(300)]
