@@ -7,12 +7,14 @@ blocks of a page in order, so each is judged in the context of the whole page.
 
 The network is trained on a bounded sample of the pages it is applied to. Labels
 come from pages that mark their main part (``article``, ``main``); for part of the training
-pages that markup is hidden, so that the network also learns to do without.
+pages that markup is hidden, so that the network also learns to do without. Where no page marks
+its main part, the network is trained on pages made up by rule.
 """
 
 from __future__ import annotations
 
 import html as entities
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -32,10 +34,12 @@ ROUNDS = 25
 HIDDEN = 12
 PATH_BUCKETS, WORD_BUCKETS = 48, 16
 
+# The inside of a tag, up to its end. A quote opens a value only after an equals sign; anywhere else it is a sign like others.
+INSIDE = r"""(?>[^>=]+|=\s*+(?>"[^"]*"|'[^']*'|[^\s>]*+))*+"""
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?>[^>"']+|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/]){INSIDE}(?<=/)>"""
     r"""|<(script|style|noscript|template|svg|iframe|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+    rf"""|<(/?)([a-z][^\s/>]*)({INSIDE})>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var wbr br img".split())
@@ -318,6 +322,42 @@ def _by_page(pages: list[list[Block]]) -> list[np.ndarray]:
     return np.split(features(pages), np.cumsum([len(p) for p in pages])[:-1]) if pages else []
 
 
+def _text(rng: random.Random, words: int, end: str = ".") -> str:
+    """Made-up words; only their number and signs tell anything."""
+    return " ".join("".join(rng.choice(["ba", "de", "ki", "lo", "mu", "sta", "ren", "ti", "o", "an"]) for _ in range(rng.randrange(1, 4))) for _ in range(words)).capitalize() + end
+
+
+def made_up_page(rng: random.Random) -> str:
+    """A page with an ``article`` and some of the parts that usually surround one."""
+
+    def links(tag: str) -> str:
+        return "".join(f"<{tag}><a href=x>{_text(rng, rng.randrange(1, 5), '')}</a></{tag}>" for _ in range(rng.randrange(1, 10)))
+
+    before = [f"<header><p>{_text(rng, 2, '')}</p></header>", f"<nav><ul>{links('li')}</ul></nav>", f"<div>{links('div')}</div>", f"<div class=menu>{links('span')}</div>",
+              f"<div class=ad><p>{_text(rng, rng.randrange(3, 15))}</p></div>", f"<div class=cookie-notice>{_text(rng, rng.randrange(5, 30))}</div>", "<form><p>Search</p></form>"]
+    after = [f"<aside><p>{_text(rng, 2, '')}</p><ul>{links('li')}</ul></aside>", f"<div class=comments><p>{_text(rng, rng.randrange(2, 40))}</p></div>",
+             f"<div class=related><p>{_text(rng, rng.randrange(2, 5), '')}</p>{links('p')}</div>", f"<footer><p>&copy; {_text(rng, 3)}</p></footer>", f"<div>{links('div')}</div>",
+             f"<div><p>&copy; 2020 {_text(rng, 2, '')}</p></div>"]
+    inside = [f"<h1>{_text(rng, rng.randrange(1, 9), '')}</h1>"] * rng.randrange(2)
+    for _ in range(rng.randrange(1, 12)):
+        link = f"<a href=x>{_text(rng, 2, '')}</a> " * (rng.random() < 0.2)
+        inside.append(rng.choice([f"<p>{link}{_text(rng, rng.randrange(1, 80))}</p>"] * 5 + [
+            f"<h2>{_text(rng, rng.randrange(1, 6), '')}</h2>", f"<p>{_text(rng, rng.randrange(1, 6), rng.choice('.!?:'))}</p>", f"<div>{_text(rng, rng.randrange(5, 90))}</div>",
+            "<ul>" + "".join(f"<li>{_text(rng, rng.randrange(1, 12), '')}</li>" for _ in range(rng.randrange(1, 6))) + "</ul>"]))
+    return (f"<body>{''.join(rng.sample(before, rng.randrange(5)))}<article>{''.join(inside)}</article>"
+            f"{''.join(rng.sample(after, rng.randrange(5)))}</body>")
+
+
+@lru_cache(maxsize=1)
+def default_weights(pages: int = 2 * TRAIN_PAGES, seed: int = 3) -> list[np.ndarray]:
+    """Weights for pages that mark no main part, fitted on made-up ones whose ``article`` is replaced by a plain element."""
+    rng = random.Random(seed)
+    made_up = [made_up_page(rng) for _ in range(pages)]
+    model = Labeller(PATH_BUCKETS + WORD_BUCKETS + 7)
+    model.train(_by_page([blocks(p.replace("article>", "div>")) for p in made_up]), [labels(blocks(p)) for p in made_up])
+    return model.weights
+
+
 def train(pages: DataFrame, most: int = TRAIN_PAGES) -> list[np.ndarray] | None:
     """Weights fitted on up to ``most`` pages that mark their main part; None where no page does.
 
@@ -350,30 +390,24 @@ def train(pages: DataFrame, most: int = TRAIN_PAGES) -> list[np.ndarray] | None:
     return model.weights
 
 
-def plain_rule(page: list[Block]) -> np.ndarray:
-    """Where there is nothing to learn from: full sentences with few links, outside forms and marked side parts."""
-    return ~in_forms(page) & ~marked(page)[1] & np.array([len(b.text) > 60 and 3 * b.linked < len(b.text) for b in page], bool)
-
-
 def extract(pages: DataFrame, weights: list[np.ndarray] | None = None) -> DataFrame:
     """The main text of pages (``page_id``, ``url``, ``html``), one row each.
 
     Returns ``page_id``, ``url`` and ``text``: the blocks of the main part, one per line,
     empty for pages without any (null and empty ones among them). The network is trained
-    on the given pages unless ``weights`` are passed. Repeated rows are read alike;
+    on the given pages unless ``weights`` are passed, or on made-up ones where none marks its main part. Repeated rows are read alike;
     other columns are ignored.
     """
-    weights = train(pages) if weights is None else weights
+    weights = weights or train(pages) or default_weights()
     shared = pages.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Labeller(PATH_BUCKETS + WORD_BUCKETS + 7)
-        if shared.value is not None:
-            model.weights = shared.value
+        model.weights = shared.value
         for batch in batches:
             for part in slices(batch, "html", 4 << 20):
                 cut = [blocks(h.as_py()) for h in part.column("html")]
-                main = model.predict(_by_page(cut)) if shared.value is not None else map(plain_rule, cut)
+                main = model.predict(_by_page(cut))
                 text = ["\n".join(b.text for b, m in zip(page, own) if m) for page, own in zip(cut, main)]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(text, pa.string())], ["page_id", "url", "text"])
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import html
 import random
+import re
+
+import pytest
 
 from adtrail.llm import html_extraction, repeated_passages
 from adtrail.llm.common import read
@@ -84,7 +88,18 @@ def test_no_text_is_lost_to_forms_open_heads_and_custom_tags():
     assert texts("<p>One</p><svg-icon></svg-icon><title-bar>Two</title-bar><template-x>Three</template-x><svg a='>'/><p>Four</p><svg><text>no</text></svg>") == [
         "One", "Two", "Three", "Four"]
     wrapped = html_extraction.blocks("<body><form><div><p>" + "A sentence of some length. " * 5 + "</p></div></form></body>")
-    assert len(wrapped) == 1 and not html_extraction.in_forms(wrapped).any() and html_extraction.plain_rule(wrapped).all()
+    assert len(wrapped) == 1 and not html_extraction.in_forms(wrapped).any()
+
+
+@pytest.mark.parametrize(("page", "texts"), [
+    ("<p title=don't>One</p><p>Two isn't here</p><p>Three</p>", ["One", "Two isn't here", "Three"]),
+    ('<p><a href="x"">link</a> and more</p>', ["link and more"]),
+    ("<p a=\"1>2\" b='>' c = \">\" d>One</p><p class=a\"b>Two</p><p =>Three</p><p a=>Four</p>", ["One", "Two", "Three", "Four"]),
+    ("<p a='open>One</p><p>Two</p>", ["One", "Two"]),
+    ("<p>5 < 6 and 7 > 3</p>", ["5 < 6 and 7 > 3"]),
+])
+def test_quotes_in_tags(page, texts):
+    assert [b.text for b in html_extraction.blocks(page)] == texts
 
 
 def test_side_names_of_wrappers_do_not_cover_the_article():
@@ -94,7 +109,6 @@ def test_side_names_of_wrappers_do_not_cover_the_article():
         cut = html_extraction.blocks(page)
         assert html_extraction.labels(cut)[[0, 2]].tolist() == [True, False], page
     assert html_extraction.labels(html_extraction.blocks(f"<body class=has-sidebar>{inner}")).tolist() == [True, False, False]
-    assert html_extraction.plain_rule(html_extraction.blocks(f"<body class=has-sidebar><div class=content-with-sidebar><p>{long}")).all()
 
 
 def test_main_text_of_known_pages(spark, sf001):
@@ -104,14 +118,22 @@ def test_main_text_of_known_pages(spark, sf001):
     assert got[-1] == "A & B\nFirst line goes on.\nSecond <line> with a link."
     assert got[-2] == got[-3] == got[None] == ""
     for r in pages:
+        # These articles hold only headings, paragraphs, bold text and line breaks.
         inside = r.html[r.html.index("<article>"): r.html.index("</article>")]
-        assert got[r.page_id].split("\n") == [b.text for b in html_extraction.blocks(inside)]
+        lines = [" ".join(html.unescape(re.sub("<[^>]*>", " " if "<br>" in x else "", x)).split()) for x in re.split("<(?:article|/?h1|/?p)>", inside)]
+        assert got[r.page_id].split("\n") == [x for x in lines if x]
 
 
 def test_pages_without_a_marked_main_part(spark):
-    page = "<div><a href=x>Home</a></div><div>" + "A sentence of some length. " * 5 + "</div>"
-    out = html_extraction.extract(spark.createDataFrame([(1, "u", page, "x")], PAGES)).first()
-    assert out.text == ("A sentence of some length. " * 5).strip()
+    long = ("A sentence of some length. " * 5).strip()
+    menu = "<ul><li><a href=x>Home</a></li><li><a href=x>News</a></li><li><a href=x>Contact us</a></li></ul>"
+    pages = {
+        f"<div><a href=x>Home</a></div><div>{long}</div>": long,
+        f"<body><nav>{menu}</nav><div><h1>A title</h1><p>{long}</p><h2>Why</h2><p>Because.</p><p>{long}</p></div><footer><p>&copy; us</p></footer>": f"A title\n{long}\nWhy\nBecause.\n{long}",
+        f"<body><div>{menu}</div><div><h1>Short news</h1><p>It rains today.</p><p>Take a coat.</p></div><div class=comments><p>Thanks!</p></div>": "Short news\nIt rains today.\nTake a coat.",
+    }
+    out = html_extraction.extract(spark.createDataFrame([(k, "u", page, "x") for k, page in enumerate(pages)], PAGES)).collect()
+    assert {r.page_id: r.text for r in out} == dict(enumerate(pages.values()))
     assert html_extraction.extract(spark.createDataFrame([], PAGES)).count() == 0
 
 
