@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -116,10 +118,12 @@ def candidates(text: str, start: int, end: int) -> list[tuple[int, int, float]]:
     parts = [(m.start(), m.end(), randomness(m[0]) / weight(m.end() - m.start())) for p in PARTS for m in p.finditer(text, start, end)]
     chosen: list[tuple[int, int, float]] = []
     # Of overlapping parts, one that looks random comes before one that does not, then the longer one.
-    for a, b, p in sorted(parts, key=lambda x: (x[2] <= FALSE_SHARE, x[0] - x[1], x[0])):
-        if all(b <= c or d <= a for c, d, _ in chosen):
-            chosen.append((a, b, p))
-    return sorted(chosen)
+    for part in sorted(parts, key=lambda x: (x[2] <= FALSE_SHARE, x[0] - x[1], x[0])):
+        # Chosen parts stay in order and apart, so only the two neighbours can overlap.
+        at = bisect_left(chosen, part)
+        if (not at or chosen[at - 1][1] <= part[0]) and (at == len(chosen) or part[1] <= chosen[at][0]):
+            chosen.insert(at, part)
+    return chosen
 
 
 def find(text: str, kinds: set[str]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, float]]]:
@@ -135,8 +139,10 @@ def find(text: str, kinds: set[str]) -> tuple[list[tuple[int, int, int]], list[t
     spans.sort()
     tested = []
     if "random" in kinds:
+        # A candidate is free of known spans if those that begin before its end all end before its start.
+        starts, ends = [a for a, _, _ in spans], [0, *accumulate((b for _, _, b in spans), max)]
         for m in CANDIDATE.finditer(text):
-            tested += [(c, d, p) for c, d, p in candidates(text, m.start(), m.end()) if not any(a < d and c < b for a, _, b in spans)]
+            tested += [(c, d, p) for c, d, p in candidates(text, m.start(), m.end()) if ends[bisect_left(starts, d)] <= c]
     return spans, tested
 
 

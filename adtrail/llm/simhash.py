@@ -61,15 +61,16 @@ def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint's 64 bits as a signed long, per document."""
+    """``doc_id``, ``text_key`` (a hash of the whole text) and ``fp``, the fingerprint's 64 bits as a signed long, per document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 prints = np.fromiter((fingerprint(t.as_py(), size) for t in part.column("text")), np.uint64, part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(prints.view(np.int64))], ["doc_id", "text_key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        run, "doc_id long, text_key long, fp long")
 
 
 def build_tree(points: np.ndarray, leaves: int, seed: int = 7) -> list[tuple[int, int, int, int]]:
@@ -178,7 +179,8 @@ def near_links(prints: DataFrame, most: int = MAX_BITS, leaf_size: int = LEAF_SI
 def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose fingerprints are linked, one row per document.
 
-    Returns ``doc_id``, ``fp`` and ``component_id``, the smallest id reachable.
+    Returns ``doc_id``, ``fp``, ``component_id`` (the smallest id reachable), ``group_fp`` (the group's smallest
+    fingerprint, which tells groups apart even where ids repeat) and ``text_key``.
     Texts without words (null, empty, blank) have fingerprint 0 and are linked like
     any other. Rows that repeat an id are returned as often; null ids never name a
     group that has another id. Other columns are ignored.
@@ -190,10 +192,11 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS
     # Fingerprints without a link are groups of their own; only linked ones are relabelled.
     linked = labels.join(nodes, "fp")
     groups = linked.groupBy("component").agg(F.min("first_id").alias("group_id")).checkpoint()
-    named = labels.join(groups, "component").select("fp", "group_id")
-    named = nodes.join(named, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id")).checkpoint()
+    named = labels.join(groups, "component").select("fp", "group_id", "component")
+    named = nodes.join(named, "fp", "left").select(
+        "fp", F.coalesce("group_id", "first_id").alias("component_id"), F.coalesce("component", "fp").alias("group_fp")).checkpoint()
     # Both sides come straight from storage, so adaptive execution can split the partition of a hot fingerprint.
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    return prints.join(named, "fp").select("doc_id", "fp", "component_id", "group_fp", "text_key")
 
 
 def fingerprint_hex(fp: Column) -> Column:
@@ -204,7 +207,8 @@ def fingerprint_hex(fp: Column) -> Column:
 def drop_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id, with all its columns.
 
-    Rows that repeat the id that stays collapse into one.
+    Texts that share an id but are no near copies of each other all stay. A null id comes after all others.
     """
-    kept = near_groups(docs, size, most).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return keep_rows(docs, kept, {"doc_id": F.col("doc_id").cast("long")})
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("first")
+    kept = near_groups(docs, size, most).groupBy("group_fp").agg(first).select("first.doc_id", "first.text_key")
+    return keep_rows(docs, kept, {"doc_id": F.col("doc_id").cast("long"), "text_key": F.xxhash64("text")})

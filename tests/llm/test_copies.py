@@ -87,6 +87,13 @@ def test_near_groups_match_all_pairs(spark):
     assert simhash.near_groups(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_one_id_stay(spark):
+    rng = np.random.default_rng(8)
+    one, two = (" ".join(rng.choice(list("abcdefghijklmnop"), 80)) for _ in range(2))
+    docs = spark.createDataFrame([(i, t, "a", "x", 1) for i, t in [(0, one), (0, two), (2, two + " end"), (5, one)]], DOCS)
+    assert sorted((r.doc_id, r.text) for r in simhash.drop_near_copies(docs).collect()) == sorted([(0, one), (0, two)])
+
+
 def test_tree_search_meets_every_near_pair():
     rng = np.random.default_rng(5)
     points = rng.integers(0, 2 ** 63, 3000, dtype=np.uint64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -101,6 +102,18 @@ def test_random_strings_are_found_in_addresses(spark):
     assert sum("random" in got[i] for i in range(200, 400)) <= 4
 
 
+def test_a_long_text_of_keys_takes_time_in_proportion():
+    rng = random.Random(2)
+    for letters in ("0123456789abcdef", secret_scan.ALPHABETS["base64url"] + "+/"):
+        times = []
+        for size in (2000, 8000):
+            text = " ".join("".join(rng.choice(letters) for _ in range(32)) for _ in range(size))
+            start = time.perf_counter()
+            secret_scan.find(text, {"hex", "random"})
+            times.append(time.perf_counter() - start)
+        assert times[1] < 8 * times[0] + 0.2
+
+
 @pytest.mark.parametrize("repeat", [1, 40])
 def test_scores_match_plain_python(spark, repeat):
     rng = random.Random(9)
