@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.llm import exact_dedup, language_id, mixing, packing, simhash
-from adtrail.session import work_path
+from adtrail.session import remove_own_folder, work_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,9 +49,12 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder of tables."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES:
         out = work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, tables_dir).write.parquet(out)
         docs = spark.read.parquet(out)
+        if before:
+            remove_own_folder(spark, before)
+        before = out
     return docs
