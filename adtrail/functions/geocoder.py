@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 def parsed_body(body: Column | str) -> Column:
     """The body as a VARIANT, or null when it is not valid JSON."""
     c = F.col(body) if isinstance(body, str) else body
-    # Followed by a 0 in an array, so that text after the body makes it invalid.
-    whole = F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
-    alone = (F.try_variant_get(whole, "$[1]", "string") == F.lit("0")) & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    # Followed in an array by a number that the body can't know, so that any text after the body makes it invalid.
+    mark = F.xxhash64(c).cast("string")
+    whole = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "string") == mark
     return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 

@@ -25,7 +25,7 @@ The rule sets differ only in the last four measures:
 
 Money is summed as ``decimal(38,10)`` so that totals are exact and do not depend
 on row order or partitioning; partial sums can be merged again after a join.
-A non-finite or out-of-range amount is skipped instead of failing the job.
+Amounts that such a decimal can't hold, infinite ones among them, are summed as doubles beside it.
 """
 
 from __future__ import annotations

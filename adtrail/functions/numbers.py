@@ -35,9 +35,11 @@ def java_int(col: Column | str) -> Column:
 
     Decimal digits of other scripts count by their value, as in Java.
     """
-    c = F.translate(F.col(col) if isinstance(col, str) else col, _BMP_DIGITS, _ASCII_OF_BMP_DIGITS)
+    text = F.col(col) if isinstance(col, str) else col
+    c = F.translate(text, _BMP_DIGITS, _ASCII_OF_BMP_DIGITS)
     parsed = F.when(c.rlike(_INT_PATTERN), c.try_cast("int"))
-    return F.coalesce(parsed, F.lit(0))
+    # Most fields of a log are empty or 0, which two comparisons settle.
+    return F.when((text == "") | (text == "0"), F.lit(0)).otherwise(F.coalesce(parsed, F.lit(0)))
 
 
 def java_double(col: Column | str) -> Column:
@@ -50,4 +52,4 @@ def java_double(col: Column | str) -> Column:
     t = java_trim(c)
     body = F.regexp_replace(t, r"[fFdD]\z", "")
     parsed = F.when(t.rlike(_DOUBLE_PATTERN), body.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0))
+    return F.when((c == "") | (c == "0") | (c == "0.0"), F.lit(0.0)).otherwise(F.coalesce(parsed, F.lit(0.0)))

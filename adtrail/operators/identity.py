@@ -27,6 +27,9 @@ from .tags import context_tags, keyword_candidates, remove_stop_words, tagged_re
 from .app_dict import with_resolved_app_name
 from ..functions.text import explode_kept
 
+# Stop words that a query plan may hold.
+STOP_LIST_IN_PLAN = 5000
+
 _TAG_STRUCT = "array<struct<tag:string,weight:bigint>>"
 
 
@@ -70,16 +73,23 @@ def identity_vertices(log: DataFrame, app_dict: DataFrame, stop_words: DataFrame
 
     The first id carries the record's tags (without business areas), weight 1
     each with repeats kept, followed by every id of the record as a weight-0
-    tag; the other ids carry ``[]``. Keyword tags need the stop-word join, so
-    they are regrouped per record by a stable record key (see
+    tag; the other ids carry ``[]``. A stop list of up to ``STOP_LIST_IN_PLAN`` words
+    is part of the plan, so records are read once and never shuffled. With a longer one
+    the keywords are joined to it and regrouped per record by a stable record key (see
     :func:`with_record_key`).
     """
-    keyed, key = with_record_key(log)
-    recs = with_resolved_app_name(identified_records(keyed), app_dict)
-    words = explode_kept(recs, key, keyword_candidates(), "word")
-    kept = (remove_stop_words(words, stop_words)
-            .groupBy(*key).agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("__kw")))
-    joined = recs.join(kept, key, "left")
+    stops = [r.word for r in stop_words.select("word").where("word IS NOT NULL").distinct().limit(STOP_LIST_IN_PLAN + 1).collect()]
+    if len(stops) <= STOP_LIST_IN_PLAN:
+        words = F.filter(keyword_candidates(), lambda w: ~w.isin(stops)) if stops else keyword_candidates()
+        joined = with_resolved_app_name(identified_records(log), app_dict).withColumn(
+            "__kw", F.transform(words, lambda w: F.concat(F.lit("K"), w)))
+    else:
+        keyed, key = with_record_key(log)
+        recs = with_resolved_app_name(identified_records(keyed), app_dict)
+        words = explode_kept(recs, key, keyword_candidates(), "word")
+        kept = (remove_stop_words(words, stop_words)
+                .groupBy(*key).agg(F.collect_list(F.concat(F.lit("K"), "word")).alias("__kw")))
+        joined = recs.join(kept, key, "left")
     all_tags = F.concat(context_tags(), F.coalesce("__kw", F.array().cast("array<string>")))
     weighted = F.concat(
         F.transform(all_tags, lambda t: _tag_weight(t, 1)),

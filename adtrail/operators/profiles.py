@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.device_ids import all_user_ids, is_identified, primary_user_id
 from ..functions.text import log_with_defaults
-from ..session import path_exists, remove_own_folder, work_path
+from ..session import ensure_checkpoint_dir, path_exists, remove_own_folder, work_path
 from .tags import tagged_records
 
 # Stored profile history: one text cell of ``tag,n,tag,n`` per user and day.
@@ -83,7 +83,9 @@ def profile_store(spark: SparkSession, serialized: DataFrame, path: str, day: st
     that day's partition is replaced. Running it twice with the same input
     gives the same store. Assumes a single writer per store.
     """
-    new_rows = serialized.select("user_id", "tags", F.lit(day).alias("day"))
+    ensure_checkpoint_dir(spark)
+    # Stored, as both the upsert and the list of users it replaces read the rows.
+    new_rows = serialized.select("user_id", "tags", F.lit(day).alias("day")).checkpoint()
     merged = new_rows
     if path_exists(spark, path):
         current = read_profile_store(spark, path).where(F.col("day") == F.lit(day))

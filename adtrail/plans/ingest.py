@@ -37,6 +37,13 @@ def log_to_parquet(spark: SparkSession, lines_path: str, out_path: str) -> DataF
     return spark.read.parquet(out_path)
 
 
+def log_store_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Parse the raw log lines, store them as Parquet in a new folder and return the stored log."""
+    out_path = out_path or work_path(spark, "log")
+    sinks.write_parquet_new(log_ingest(spark, tables_dir), out_path)
+    return spark.read.parquet(out_path)
+
+
 def json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Province and city fields of each JSON log line as text, every line kept."""
     return ingest.json_fields(read_table(spark, tables_dir, "json_log_lines"))

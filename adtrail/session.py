@@ -30,8 +30,10 @@ ADAPTIVE_SETTINGS = {
 # have 85 columns and the tag and id arrays are long expressions over them;
 # constraint propagation (inferring and re-checking filters through every
 # alias) then takes far longer to plan than the jobs take to run, so it is off.
+# Geocoder responses may repeat a key of an object; the last value then counts.
 JOB_SQL_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -56,6 +58,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # Iterative jobs leave a checkpoint per round, which goes once nothing refers to it.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in {**ADAPTIVE_SETTINGS, **JOB_SQL_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -104,6 +104,26 @@ def stopwords_load(words: DataFrame, column: str = "word") -> DataFrame:
 JSON_LOG_FIELDS = "struct<provincename:string,cityname:string>"
 
 
+# A string, or a number outside strings; and a sign that no JSON text holds.
+_STRING_OR_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\x01"
+# One of the fields, or a key written with escapes, with a number as its value.
+_NUMBER_FIELD = r'"(?:provincename|cityname|[^"]*\\[^"]*)"\s*:\s*-?[0-9]'
+
+
+def _parsed_line(line: F.Column) -> F.Column:
+    """The fields of one JSON line, null where the line is not an object."""
+    # Read as an array of one, so that text after the object makes the line invalid.
+    whole = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{JSON_LOG_FIELDS}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+
+
+def _numbers_as_text(line: F.Column) -> F.Column:
+    """The line with its numbers in quotes, so that they are read as they are written."""
+    marked = F.regexp_replace(line, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+
+
 def json_fields(lines: DataFrame) -> DataFrame:
     """``provincename, cityname`` of each JSON log line, every line kept.
 
@@ -111,11 +131,15 @@ def json_fields(lines: DataFrame) -> DataFrame:
     array its compact JSON text; a missing field or JSON null gives null. A line
     that is not a JSON object gives nulls in both columns.
     """
-    # Read as an array of one, so that text after the object makes the line invalid.
-    whole = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{JSON_LOG_FIELDS}>", {"allowSingleQuotes": "false"})
-    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
-    return lines.select(parsed.getField("provincename").alias("provincename"),
-                        parsed.getField("cityname").alias("cityname"))
+    quoted = F.when(F.col("value").rlike(_NUMBER_FIELD), _parsed_line(_numbers_as_text(F.col("value"))))
+    rows = lines.select(_parsed_line(F.col("value")).alias("plain"), quoted.alias("quoted"))
+
+    def field(name: str) -> F.Column:
+        plain, text = F.col(f"plain.{name}"), F.col(f"quoted.{name}")
+        # Objects and arrays keep the numbers in them as numbers.
+        return F.when(plain.isNotNull() & text.isNotNull() & ~text.rlike(r"^[\[{]"), text).otherwise(plain).alias(name)
+
+    return rows.select(field("provincename"), field("cityname"))
 
 
 # One stored tag count token: '(' tag ',' digits ')', the tag non-empty and comma-free.

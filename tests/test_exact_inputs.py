@@ -37,7 +37,8 @@ def test_report_sums_include_money_no_decimal_holds(spark):
 def test_geocoder_status_and_body(spark):
     good = '"regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}'
     cases = {'{"status":10000000000000000000000,' + good: ["A"], '{"status":"-1",' + good: ["A"], '{"status":0.5,' + good: [],
-             '{"status":1,' + good + " x": [], '{"status":1,' + good + ",{}": [], '{"status":"NaN",' + good: [], '{"status":1,' + good + " ": ["A"], "": []}
+             '{"status":1,' + good + " x": [], '{"status":1,' + good + ",{}": [], '{"status":"NaN",' + good: [], '{"status":1,' + good + " ": ["A"], "": [],
+             '{"status":1,' + good + ",0] junk": [], '{"status":1,' + good + ",0],[0": [], '{"status":0,"status":1,' + good: ["A"], '[{"status":1,' + good + "]": []}
     rows = spark.createDataFrame([(b,) for b in cases], "body string")
     got = {r.body: r.areas for r in rows.select("body", geocoder.business_areas(geocoder.parsed_body("body")).alias("areas")).collect()}
     assert got == cases
@@ -51,6 +52,16 @@ def test_json_lines_and_patterns(spark):
     assert spark.createDataFrame([("\ta  ",)], "v string").select(java_trim("v")).first()[0] == "a  "
 
 
+def test_numbers_in_json_lines_stay_as_written(spark):
+    cases = {'{"provincename":1.50,"cityname":1e3}': ("1.50", "1e3"), '{"provincename" : -0 , "cityname":"1.50"}': ("-0", "1.50"),
+             '{"cityname":{"a":1.5,"b":[2,"3"]},"provincename":7}': ("7", '{"a":1.5,"b":[2,"3"]}'), '{"provincename":[1,2],"cityname":1E+2}': ("[1,2]", "1E+2"),
+             '{"provincename":"say \\"5\\": 6","cityname":12345678901234567890.10}': ('say "5": 6', "12345678901234567890.10"), '{"provincename":1.5.2}': (None, None),
+             '{"provincename":01}': (None, None), '{"provincename":true,"cityname":null}': ("true", None), '{"provincenam\\u0065":2.0}': ("2.0", None), "5": (None, None)}
+    lines = spark.createDataFrame([(v,) for v in cases], "value string").coalesce(1)
+    got = dict(zip(cases, map(tuple, ingest.json_fields(lines).collect())))
+    assert got == cases
+
+
 def test_hub_edges_are_split_between_tasks(spark):
     keys = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from adtrail.plans import ingest as ingest_jobs
 from adtrail.schema import LOG_SCHEMA
 from adtrail.sources.ingest import json_fields, log_parse
 
+from compare import assert_same_rows
+
 NAMES = [f.name for f in LOG_SCHEMA.fields]
 
 
@@ -77,3 +80,9 @@ def test_java_number_rules(spark):
     assert got == {v: (i, d) for v, i, d in cases}
     nan = spark.createDataFrame([("NaN",)], "v string").select(java_double("v").alias("d")).first().d
     assert nan != nan
+
+
+def test_stored_log_equals_the_parsed_one(spark, odd, scratch):
+    stored = ingest_jobs.log_store_job(spark, odd, f"{scratch}/log")
+    assert stored.schema == LOG_SCHEMA
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in ingest_jobs.log_ingest(spark, odd).collect()])
