@@ -45,6 +45,8 @@ FREQUENT = 0.002
 ROUNDS = 2
 # Pairs that one partition holds.
 PARTITION_PAIRS = 500_000
+# Words of the documents whose sums are added up together.
+HOME_WORDS = 2_000_000
 # Text and rows that a Python worker handles at once.
 SLICE = 2 << 20
 BATCH_ROWS = 2000
@@ -175,7 +177,6 @@ def _table(rows: list[tuple[int, bytes, bytes, bytes]]) -> dict:
 
 SUMS = "doc_id long, n_words long, n_backed_off long, log_score double"
 BLOCKS = "part long, doc binary, first binary, second binary"
-SCORED = -1
 
 
 def _pairs(docs: DataFrame, frequent, pairs, parts: int, rounds: int, turn: int) -> DataFrame:
@@ -198,17 +199,36 @@ def _pairs(docs: DataFrame, frequent, pairs, parts: int, rounds: int, turn: int)
     return docs.mapInArrow(run, BLOCKS)
 
 
-def _sums(doc: np.ndarray, score: np.ndarray, rare: bool) -> tuple[int, bytes, bytes, bytes]:
-    """A block of each document's words, of how many are backed off, and summed score."""
+def _sums(doc: np.ndarray, score: np.ndarray, rare: bool, homes: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Each document's number of words, with whether they are backed off, and summed score, in a block per part of the documents.
+
+    Parts of the documents are numbered from -1 down.
+    """
     ids, which = np.unique(doc, return_inverse=True)
-    n = np.bincount(which, minlength=len(ids))
-    return SCORED, packed(ids), packed(n * 2 + rare), np.bincount(which, score, minlength=len(ids)).astype(np.float64).tobytes()
+    n = np.bincount(which, minlength=len(ids)).astype(np.int64) * 2 + rare
+    total = np.bincount(which, score, minlength=len(ids)).astype(np.float64)
+    home = ((ids.view(np.uint64) * MIX >> np.uint64(32)) % np.uint64(homes)).astype(np.int64)
+    order = np.argsort(home, kind="stable")
+    edges = np.flatnonzero(np.diff(home[order], prepend=-1, append=-1)).tolist()
+    for a, b in zip(edges, edges[1:]):
+        own = order[a:b]
+        yield -1 - int(home[own[0]]), packed(ids[own]), packed(n[own]), total[own].tobytes()
+
+
+def _added_up(table: pa.Table) -> pa.Table:
+    """The blocks of one part of the documents as a row per document."""
+    doc, n = (np.concatenate([unpacked(x.as_py()) for x in table.column(c)]) for c in ("doc", "first"))
+    score = np.concatenate([np.frombuffer(x.as_py(), np.float64) for x in table.column("second")])
+    ids, which = np.unique(doc, return_inverse=True)
+    words, backed_off = (np.bincount(which, w, len(ids)).astype(np.int64) for w in (n // 2, n // 2 * (n % 2)))
+    return pa.table({"doc_id": ids, "n_words": words, "n_backed_off": backed_off, "log_score": np.bincount(which, score, len(ids))})
 
 
 def _part_scores(docs: DataFrame, words: DataFrame, frequent, pairs, total: int, min_count: int, floor: float, rounds: int,
                  turn: int) -> DataFrame:
     """Each document's sums over the pairs of one round."""
     parts = max(1, -(-total // (PARTITION_PAIRS * rounds)))
+    homes = max(1, total // HOME_WORDS)
 
     def join_counts(table: pa.Table) -> pa.Table:
         """Score a part's pairs by their counts in it; pairs too rare go on, by their word."""
@@ -223,11 +243,10 @@ def _part_scores(docs: DataFrame, words: DataFrame, frequent, pairs, total: int,
         # The ends of texts are counted, not scored.
         doc, word, pair, alone = (x[word != 0] for x in (doc, word, pair, alone))
         found = pair >= min_count
-        rows = [_sums(doc[found], np.log(pair[found] / alone[found]), False)] if found.any() else []
+        rows = list(_sums(doc[found], np.log(pair[found] / alone[found]), False, homes))
         doc, word = doc[~found], word[~found]
         known = often(word)
-        if (known > 0).any():
-            rows.append(_sums(doc[known > 0], np.log(known[known > 0]) + floor, True))
+        rows += _sums(doc[known > 0], np.log(known[known > 0]) + floor, True, homes)
         doc, word = doc[known == 0], word[known == 0]
         rare = blocks(doc, (word.view(np.uint64) % np.uint64(parts)).astype(np.int64), doc, word)
         return pa.table(_table(rows + [(part, docs, b"", words) for part, docs, _, words in rare]))
@@ -240,25 +259,15 @@ def _part_scores(docs: DataFrame, words: DataFrame, frequent, pairs, total: int,
         word = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in rare.column("second")])
         counts = counts.sort_by("word")
         n = counts.column("n").to_numpy()[np.searchsorted(counts.column("word").to_numpy(), word)]
-        return pa.table(_table([_sums(doc, np.log(n) + floor, True)]))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, n, score in zip(*(batch.column(c).to_pylist() for c in ("doc", "first", "second"))):
-                n = unpacked(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(unpacked(doc)), pa.array(n // 2), pa.array(n // 2 * (n % 2)), pa.array(np.frombuffer(score, np.float64))],
-                    ["doc_id", "n_words", "n_backed_off", "log_score"])
+        return pa.table(_table(list(_sums(doc, np.log(n) + floor, True, homes))))
 
     joined, path = store(_pairs(docs, frequent, pairs, parts, rounds, turn).groupBy("part").applyInArrow(join_counts, BLOCKS), "word-pairs")
     free_shuffles(docs.sparkSession)
     # A word's part is its hash modulo the number of parts, taken as unsigned as in the blocks.
     of = F.pmod(F.pmod("word", F.lit(parts)) + F.when(F.col("word") < 0, F.lit(2 ** 64 % parts)).otherwise(0), F.lit(parts))
-    rare = joined.where(F.col("part") != SCORED).groupBy("part").cogroup(
+    rare = joined.where("part >= 0").groupBy("part").cogroup(
         words.select(of.alias("part"), "word", "n").groupBy("part")).applyInArrow(join_words, BLOCKS)
-    every = joined.where(F.col("part") == SCORED).unionByName(rare)
-    sums = every.mapInArrow(rows, SUMS).groupBy("doc_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")]).checkpoint()
+    sums = joined.where("part < 0").unionByName(rare).groupBy("part").applyInArrow(_added_up, SUMS).checkpoint()
     remove_own_folder(docs.sparkSession, path)
     return sums
 
