@@ -178,7 +178,7 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY, max_docs: int | N
     Sequences with the same contents form a range that is handled at once. ``rule``
     is ``norm`` (smallest weighted norm of the residual left) or ``dot`` (largest
     weighted dot product of demand and residual). Without ``max_docs`` and
-    ``max_cost`` only tokens limit a sequence.
+    ``max_cost`` only tokens limit a sequence. A piece whose own cost is over ``max_cost`` gets a sequence to itself.
     """
     caps = np.array([capacity, max_docs or capacity, max_cost or capacity * capacity], np.int64)
     scale = np.sqrt(weights) / caps
@@ -188,8 +188,12 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY, max_docs: int | N
     rows, sequences = [], 0
     for length in lengths:
         demand = np.array([length, 1, length * length], np.int64)
-        if (demand > caps).any():
+        if length > capacity:
             raise ValueError(f"a piece of {length} tokens fits no sequence")
+        if demand[2] > caps[2]:
+            rows.append((length, 0, 1, sequences, 0))
+            sequences += counts[length]
+            continue
         live = residual[:, 0] >= lengths[-1]
         residual, first, many = residual[live], first[live], many[live]
         left, rank = counts[length], 0

@@ -47,7 +47,7 @@ def test_pieces_tile_documents_and_fill_sequences(spark):
 def test_best_fit_keeps_every_capacity(rule):
     rng = np.random.default_rng(1)
     counts = Counter(rng.integers(1, 101, 3000).tolist())
-    plan = packing.best_fit(counts, 100, max_docs=4, max_cost=8000 + 100 * 100 - 8000, weights=(1, 1, 1), rule=rule)
+    plan = packing.best_fit(counts, 100, max_docs=4, max_cost=5000, weights=(1, 1, 1), rule=rule)
     bins = defaultdict(list)
     for length, n in counts.items():
         for rank in range(n):
@@ -56,7 +56,8 @@ def test_best_fit_keeps_every_capacity(rule):
             bins[plan.sequence[k] + nth // plan.per[k]].append((plan.offset[k] + nth % plan.per[k] * length, length))
     assert set(bins) == set(range(plan.sequences))
     for own in bins.values():
-        assert len(own) <= 4 and sum(n * n for _, n in own) <= 10_000
+        # A piece of over 70 tokens costs more than the limit, and stands alone.
+        assert len(own) <= 4 and (sum(n * n for _, n in own) <= 5000 or len(own) == 1)
         assert [o for o, _ in sorted(own)] == np.cumsum([0] + [n for _, n in sorted(own)])[:-1].tolist()
         assert sum(n for _, n in own) <= 100
 
