@@ -9,8 +9,10 @@ vantage-point tree is built over each half from a bounded sample. A node holds a
 vantage point and a radius; fingerprints inside the ball go to one branch, the
 others to the other, and those whose distance lies within ``r // 2`` of the
 boundary go to both. By the triangle inequality every pair in reach then meets in
-at least one leaf. Leaves are the shards of a grouped search that compares whole
-fingerprints, and return a spanning set of links in place of all pairs.
+at least one leaf. Leaves that the sample leaves too large are split again, each by a
+tree of its own, so what a leaf holds doesn't grow with the corpus. Leaves are the
+shards of a grouped search that compares whole fingerprints, and return a spanning
+set of links in place of all pairs.
 """
 
 from __future__ import annotations
@@ -32,12 +34,13 @@ MAX_BITS = 3
 HASH_SEED = 42
 
 # Fingerprints a leaf of the search tree should hold, and how many sampled
-# fingerprints place its boundaries. The sample is bounded by SAMPLE_MOST; leaves
-# grow beyond LEAF_SIZE only when the corpus has over SAMPLE_MOST / SAMPLE_PER_LEAF
-# times as many distinct fingerprints.
+# fingerprints place its boundaries. The sample is bounded by SAMPLE_MOST. Beyond
+# SAMPLE_MOST / SAMPLE_PER_LEAF leaves, each leaf is split again by a tree over at most
+# the first SPLIT_ROWS of its fingerprints in random order.
 LEAF_SIZE = 2000
 SAMPLE_PER_LEAF = 24
 SAMPLE_MOST = 400_000
+SPLIT_ROWS = 500_000
 
 
 def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
@@ -148,15 +151,65 @@ def spanning_links(points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([none, *a]), np.concatenate([none, *b])
 
 
-def near_links(prints: DataFrame, most: int = MAX_BITS, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints (``fp``) that connect all within ``most`` bits of each other."""
+def split_leaves(leaves: DataFrame, slack: int, leaf_size: int = LEAF_SIZE, rows: int = SPLIT_ROWS) -> DataFrame:
+    """Split each leaf (``tree``, ``leaf``, ``fp``) that holds over ``leaf_size`` fingerprints by a tree of its own.
+
+    A leaf's fingerprints arrive in random order. The first ``rows`` of them are held back to place the
+    boundaries; the others are dealt out as they come, so memory stays bounded however large a leaf is.
+    """
+    most = max(2, rows // leaf_size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, nodes = None, [], None
+
+        def deal(fp: np.ndarray) -> pa.RecordBatch:
+            tree, leaf = key
+            where, part = route(nodes, (fp >> np.uint64(32 * tree)).astype(np.uint32), slack)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), tree, np.int32)), pa.array(leaf * most + part), pa.array(fp[where].view(np.int64))],
+                ["tree", "leaf", "fp"])
+
+        def plant() -> pa.RecordBatch:
+            nonlocal nodes, held
+            own, held = np.concatenate(held), []
+            wanted = min(most, -(-len(own) // leaf_size))
+            half = (own[: wanted * SAMPLE_PER_LEAF] >> np.uint64(32 * key[0])).astype(np.uint32)
+            nodes = build_tree(half, wanted)
+            return deal(own)
+
+        for batch in batches:
+            tree, leaf, fp = (batch.column(c).to_numpy() for c in ("tree", "leaf", "fp"))
+            edges = np.flatnonzero((np.diff(tree) != 0) | (np.diff(leaf) != 0)) + 1
+            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(fp)]):
+                if a == b:
+                    continue
+                if key != (int(tree[a]), int(leaf[a])):
+                    if held:
+                        yield plant()
+                    key, nodes = (int(tree[a]), int(leaf[a])), None
+                if nodes is not None:
+                    yield deal(fp[a:b].view(np.uint64))
+                    continue
+                held.append(fp[a:b].view(np.uint64))
+                if sum(map(len, held)) >= rows:
+                    yield plant()
+        if held:
+            yield plant()
+
+    return (leaves.repartition("tree", "leaf").sortWithinPartitions("tree", "leaf", F.xxhash64("fp", F.lit("split")))
+            .mapInArrow(run, "tree int, leaf long, fp long"))
+
+
+def in_leaves(prints: DataFrame, most: int, leaf_size: int, sample_most: int, split_rows: int) -> DataFrame:
+    """``tree``, ``leaf``, ``fp``: the leaves of both trees with all distinct fingerprints (``fp``) that belong there."""
     spark = prints.sparkSession
     leaves = -(-prints.count() // leaf_size)
-    wanted = min(SAMPLE_MOST, leaves * SAMPLE_PER_LEAF)
-    sample = np.array([r.fp for r in prints.orderBy(F.xxhash64("fp"), "fp").limit(wanted).collect()] if leaves > 1 else [],
+    reached = min(leaves, max(1, sample_most // SAMPLE_PER_LEAF))
+    wanted = reached * SAMPLE_PER_LEAF
+    sample = np.array([r.fp for r in prints.orderBy(F.xxhash64("fp"), "fp").limit(wanted).collect()] if reached > 1 else [],
                       np.int64).view(np.uint64)
     halves = [(sample & np.uint64(0xFFFFFFFF)).astype(np.uint32), (sample >> np.uint64(32)).astype(np.uint32)]
-    trees = spark.sparkContext.broadcast([build_tree(h, leaves) for h in halves])
+    trees = spark.sparkContext.broadcast([build_tree(h, reached) for h in halves])
 
     def to_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,12 +221,22 @@ def near_links(prints: DataFrame, most: int = MAX_BITS, leaf_size: int = LEAF_SI
                     [pa.array(np.full(len(leaf), tree, np.int32)), pa.array(leaf.astype(np.int64)), pa.array(fp[where].view(np.int64))],
                     ["tree", "leaf", "fp"])
 
+    found = prints.select("fp").mapInArrow(to_leaves, "tree int, leaf long, fp long")
+    while reached < leaves:
+        found = split_leaves(found, most // 2, leaf_size, split_rows)
+        reached *= max(2, split_rows // leaf_size)
+    return found
+
+
+def near_links(prints: DataFrame, most: int = MAX_BITS, leaf_size: int = LEAF_SIZE, sample_most: int = SAMPLE_MOST,
+               split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Links ``a``, ``b`` between distinct fingerprints (``fp``) that connect all within ``most`` bits of each other."""
+
     def search(table: pa.Table) -> pa.Table:
         a, b = spanning_links(table.column("fp").to_numpy().view(np.uint64), most)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (prints.select("fp").mapInArrow(to_leaves, "tree int, leaf long, fp long")
-            .groupBy("tree", "leaf").applyInArrow(search, "a long, b long"))
+    return in_leaves(prints, most, leaf_size, sample_most, split_rows).groupBy("tree", "leaf").applyInArrow(search, "a long, b long")
 
 
 def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:

@@ -111,3 +111,23 @@ def test_tree_search_meets_every_near_pair():
             met |= set(zip(inside[a].tolist(), inside[b].tolist()))
     a, b = np.nonzero(np.triu(np.bitwise_count(points[:, None] ^ points[None, :]) <= 3, 1))
     assert met == set(zip(a.tolist(), b.tolist()))
+
+
+def test_large_leaves_are_split_by_trees_of_their_own(spark):
+    """With a sample for two leaves, leaves stay small and every near pair still meets in one."""
+    rng = np.random.default_rng(11)
+    points = rng.integers(0, 2 ** 63, 6000, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 64, (3, 6000)).astype(np.uint64)
+    points = np.unique(np.concatenate([points, points ^ flips[0] ^ flips[1] ^ flips[2]]))
+    prints = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fp long")
+    found = simhash.in_leaves(prints, 3, leaf_size=200, sample_most=48, split_rows=1000).toPandas()
+    sizes = found.groupby(["tree", "leaf"]).size()
+    assert sizes.max() < 1000 and len(sizes) > 60
+    near = {(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(np.bitwise_count(points[:, None] ^ points[None, :]) <= 3, 1)))}
+    at = {int(p): k for k, p in enumerate(points.view(np.int64))}
+    met = set()
+    for _, own in found.groupby(["tree", "leaf"]):
+        inside = np.sort([at[p] for p in own.fp])
+        a, b = np.nonzero(np.triu(np.bitwise_count(points[inside][:, None] ^ points[inside][None, :]) <= 3, 1))
+        met |= set(zip(inside[a].tolist(), inside[b].tolist()))
+    assert len(near) > 5000 and met == near
