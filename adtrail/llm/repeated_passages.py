@@ -19,6 +19,12 @@ A passage that very many documents share is reduced before it is shuffled: of eq
 one piece of a task, one goes on to meet those of other tasks. Of equal surroundings only the
 earliest goes on, as the others are known to repeat it. Surroundings are handled in ``ROUNDS``
 parts, by anchor, of which only one is on disk at a time.
+
+Where a common passage ends, the text after its last anchors differs by document, so nothing can
+be left out and all of them would meet in one shard. Surroundings of an anchor that fills a shard
+by itself are therefore halved: each half answers for half of the windows, and goes to a shard by the
+bytes that all of these windows cover, which are more than the anchor. Equal windows still
+meet. Halves that still fill a shard are halved again, down to single windows.
 """
 
 from __future__ import annotations
@@ -43,6 +49,8 @@ ANCHOR = 40
 SHARD_ROWS = 60_000
 ROUNDS = 2
 NO_ID = -(2 ** 63)
+# Rows to compare (``around``), and those already known to repeat (``start`` to ``end``).
+SURROUNDINGS = "doc_id long, place long, key long, start long, end long, around binary"
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 2 ** 64)
@@ -183,6 +191,45 @@ def _anchor_shard(strings: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _halve(windows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Halves surroundings that answer for ``windows`` window starts, the first of which is in ``start``.
+
+    Bytes outside a half's windows become zero. Of equal halves in a batch only the earliest goes on; the
+    others come out resolved, as in :func:`_surroundings`. Halves without a whole window are left out.
+    """
+    left, width, half = WINDOW - ANCHOR, 2 * WINDOW - ANCHOR, windows // 2
+    column = np.arange(width)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            full = np.frombuffer(b"".join(batch.column("around").to_pylist()), np.uint8).reshape(batch.num_rows, width + 2)
+            for shift in (0, half):
+                first = batch.column("start").to_numpy() + shift
+                last = np.minimum(first + half - 1, left)
+                before = np.minimum(full[:, width], left - first)
+                after = np.minimum(full[:, width + 1], last + WINDOW - left)
+                own = np.flatnonzero((first <= left) & (before + after >= WINDOW))
+                if not len(own):
+                    continue
+                first, last, before, after = (x[own] for x in (first, last, before, after))
+                doc, place = (batch.column(c).to_numpy()[own] for c in ("doc_id", "place"))
+                around = np.where((column >= first[:, None]) & (column < last[:, None] + WINDOW), full[own, :width], np.uint8(0))
+                shared = np.where((column >= last[:, None]) & (column < first[:, None] + WINDOW), around, np.uint8(0))
+                key = _anchor_shard(shared) ^ (first + 1) * half
+                rows = np.ascontiguousarray(np.column_stack([around, before.astype(np.uint8), after.astype(np.uint8)]))
+                order = np.lexsort((place, doc))
+                _, earliest, which = np.unique(rows[order].view(f"V{width + 2}").ravel(), return_index=True, return_inverse=True)
+                keep, original = order[earliest], order[earliest][which]
+                known = order[(doc[order] != doc[original]) | (place[order] != place[original])]
+                none, names = np.zeros(len(own), np.int64), ["doc_id", "place", "key", "start", "end", "around"]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[keep], place[keep], key[keep], first[keep], none[keep])] + [
+                    pa.array([row.tobytes() for row in rows[keep]], pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    doc[known], none[known], doc[known], (place - before)[known], (place + after)[known])] + [pa.nulls(len(known), pa.binary())], names)
+
+    return run
+
+
 def repeated_windows(columns, many: int, rank: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Which windows of short documents repeat an earlier one: a row per document, a column per window start.
 
@@ -276,22 +323,54 @@ def _repeated_anchors(texts: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.col("place").cast("int"))).alias("places")))
 
 
-def _repeated_ranges(texts: DataFrame, places: DataFrame, shards: int, rounds: int, turn: int) -> DataFrame:
-    """``doc_id``, ``start``, ``end``: the windows of one round that repeat earlier text, overlaps included."""
-    around = texts.join(places, "doc_id").mapInArrow(
-        _surroundings(rounds, turn), "doc_id long, place long, key long, start long, end long, around binary")
-    return (around.select(F.pmod("key", F.lit(shards)).alias("shard"), "doc_id", "place", "start", "end", "around")
-            .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, end long"))
+def _spread(rows: DataFrame, shard_rows: int) -> tuple[list[DataFrame], list[str]]:
+    """Surroundings of which no more than ``shard_rows`` share a key, as tables, and the folders made for them."""
+    spark, done, paths = rows.sparkSession, [], []
+    windows = 1 << (WINDOW - ANCHOR).bit_length()
+    while True:
+        often = (rows.where("around IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                 .where(F.col("n") > shard_rows).select(F.col("key").alias("often")).checkpoint())
+        if often.isEmpty():
+            return [*done, rows], paths
+        crowded = (F.col("key") == F.col("often")) & F.col("around").isNotNull()
+        done.append(rows.join(often, crowded, "left_anti"))
+        rows = rows.join(often, crowded, "left_semi")
+        if windows == 1:
+            # Equal keys now mean equal windows, so the earliest of each is found by a grouped minimum.
+            first = rows.groupBy("around").agg(F.min(F.struct("doc_id", "place")).alias("first")).checkpoint()
+            start = F.col("place") - (WINDOW - ANCHOR) + F.col("start")
+            again = rows.join(first, "around").where(F.struct("doc_id", "place") != F.col("first"))
+            return [*done, again.select("doc_id", F.lit(0).cast("long").alias("place"), F.col("doc_id").alias("key"), start.alias("start"),
+                                        (start + WINDOW).alias("end"), F.lit(None).cast("binary").alias("around"))], paths
+        rows, path = store(rows.mapInArrow(_halve(windows), SURROUNDINGS), "halved-surroundings")
+        paths.append(path)
+        free_shuffles(spark)
+        windows //= 2
+
+
+def _repeated_ranges(texts: DataFrame, places: DataFrame, rounds: int, turn: int, shard_rows: int) -> tuple[DataFrame, str]:
+    """``doc_id``, ``start``, ``end``: the windows of one round that repeat earlier text, overlaps included, and the path they are stored at."""
+    spark = texts.sparkSession
+    around, path = store(texts.join(places, "doc_id").mapInArrow(_surroundings(rounds, turn), SURROUNDINGS), "surroundings")
+    free_shuffles(spark)
+    parts, paths = _spread(around, shard_rows)
+    rows = reduce(DataFrame.unionByName, parts)
+    shards = 1 + rows.count() // shard_rows
+    found = store(rows.select(F.pmod("key", F.lit(shards)).alias("shard"), "doc_id", "place", "start", "end", "around")
+                  .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, end long"), "repeated-ranges")
+    for own in (path, *paths):
+        remove_own_folder(spark, own)
+    return found
 
 
-def remove_repeats(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, rounds: int = ROUNDS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Documents (``doc_id``, ``text``) without the passages that repeat earlier text, one row each.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (ranges removed) and ``kept`` (the
     remaining bytes). Null texts count as empty; texts shorter than a window stay as they
     are. A null id comes before all others. Rows that share an id count as one
     document, so they don't repeat each other. Other columns are ignored. Repeated anchors are
-    compared in ``rounds`` parts, of which only one is on disk at a time.
+    compared in ``rounds`` parts, of which only one is on disk at a time, in shards of about ``shard_rows``.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -299,10 +378,9 @@ def remove_repeats(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                         F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     places, path = store(_repeated_anchors(texts), "repeated-anchors")
     free_shuffles(spark)
-    many = places.agg(F.sum(F.size("places"))).first()[0] or 0
     found, paths = [], [path]
     for turn in range(rounds):
-        part, path = store(_repeated_ranges(texts, places, max(1, many // (SHARD_ROWS * rounds)), rounds, turn), "repeated-ranges")
+        part, path = _repeated_ranges(texts, places, rounds, turn, shard_rows)
         found.append(part)
         paths.append(path)
         free_shuffles(spark)

@@ -47,6 +47,26 @@ def test_repeats_match_brute_force(spark):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passages_that_fill_many_shards(spark):
+    """A passage in most documents, with other text around it or the same for a few, in shards far smaller than its rows."""
+    rng = random.Random(4)
+
+    def text(n):
+        return "".join(rng.choice("abcdefgh ") for _ in range(n))
+
+    common, tails = text(260), [text(70) for _ in range(4)]
+    rows = [(i, text(rng.randrange(90)) + common[rng.choice([0, 0, 0, 7, 90]):] + rng.choice([*tails, "", text(80), text(80)])) for i in range(160)]
+    rows += [(200 + i, text(150)) for i in range(20)] + [(None, common), (300, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    widths, halve = [], repeated_passages._halve
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(repeated_passages, "_halve", lambda windows: widths.append(windows) or halve(windows))
+        got = {-1 if r.doc_id is None else r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+               for r in repeated_passages.remove_repeats(docs, rounds=1, shard_rows=4).collect()}
+    assert widths == [64, 32, 16, 8, 4, 2]
+    assert got == plain_removal(rows)
+
+
 def test_rows_with_one_id_do_not_remove_each_other(spark):
     docs = spark.createDataFrame([(1, "abcdefghij" * 9 + "0123456789klm", "x", 1, 1)] * 2, DOCS)
     assert [r.n_removed for r in repeated_passages.remove_repeats(docs).collect()] == [0, 0]
