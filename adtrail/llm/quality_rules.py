@@ -2,7 +2,8 @@
 
 Counts that every caller gets (words, symbols, repeated lines and words) are computed
 for each document. The rules that follow are ordered by what they are worth: each
-rule's cost and the share of documents it rejects are measured on a small sample, and
+rule's cost and the share of documents it rejects are measured on a small sample of those
+that the counts let pass, and
 the rule that rejects most per second goes first. A document that fails a rule skips
 the rest. The order changes only the cost, never the verdict.
 
@@ -23,7 +24,8 @@ from .common import SPACE_CHARS, let, words_expr
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-SAMPLE_ROWS = 200
+SAMPLE_ROWS = 400
+PASSES = 16
 
 
 @dataclass(frozen=True)
@@ -96,15 +98,39 @@ def default_rules() -> list[Rule]:
     ]
 
 
+def base_failed() -> Column:
+    """Whether the base counts alone reject a document."""
+    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+
+
+def _seconds(query: DataFrame) -> float:
+    """The time a query takes once it is compiled, the lesser of two runs."""
+    times = []
+    for _ in range(3):
+        start = time.perf_counter()
+        query.first()
+        times.append(time.perf_counter() - start)
+    return min(times[1:])
+
+
 def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """The rules by rejected documents per second on a sample that has the base counts, best first."""
+    """The rules by rejected documents per second on a sample that has the base counts, best first.
+
+    A rule's cost is what it adds to a query that reads the same rows without it. Where one pass over the
+    sample is too short to tell, each row is judged ``PASSES`` times.
+    """
+    rejected = sample.agg(*[F.count(F.when(rule.fails, 1)) for rule in rules]).first()
+    runs = {}
+    for passes in (1, PASSES):
+        rows = sample.coalesce(1).withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+        runs[passes] = rows, _seconds(rows.agg(F.count(F.when(F.octet_length("text") < 0, 1))))
     worth = {}
-    for rule in rules:
-        query = sample.agg(F.count(F.when(rule.fails, 1)))
-        query.first()  # compiles the rule, which is no part of its cost per document
-        start = time.perf_counter()
-        rejected = query.first()[0]
-        worth[rule.name] = rejected / (time.perf_counter() - start)
+    for rule, many in zip(rules, rejected):
+        for passes, (rows, empty) in runs.items():
+            full = _seconds(rows.agg(F.count(F.when(rule.fails, 1))))
+            if full > 2 * empty:
+                break
+        worth[rule.name] = many * passes / max(full - empty, empty / 10)
     return sorted(rules, key=lambda r: -worth[r.name])
 
 
@@ -118,11 +144,11 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, sample_rows: int = S
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rules = default_rules() if rules is None else rules
-    counted = base_counts(docs).withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
-        100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    # limit() reads from the first partitions only; the sample decides the order of the rules, not their result.
+    counted = base_counts(docs).withColumn("base_failed", base_failed())
+    # take() reads from the first partitions only, as a draw from everywhere would read the whole table once more.
+    # The sample decides the order of the rules, not their result.
     sample = docs.sparkSession.createDataFrame(docs.select("doc_id", "text").take(sample_rows), docs.select("doc_id", "text").schema)
-    rules = order_rules(base_counts(sample).checkpoint(), rules)
+    rules = order_rules(base_counts(sample).where(~base_failed()).checkpoint(), rules)
     kept = F.when(F.col("base_failed"), False)
     for rule in rules:
         kept = kept.when(rule.fails, False)

@@ -59,6 +59,15 @@ def test_rules_are_ordered_by_rejections_for_their_cost(spark):
     assert [r.name for r in quality_rules.order_rules(sample, rules)] == ["quick", "slow", "never"]
 
 
+def test_a_slow_rule_moves_back_on_a_small_sample(spark):
+    """The slow rule rejects twice as many documents, but takes far more than twice as long."""
+    F = quality_rules.F
+    slow = F.length(F.regexp_replace(F.repeat("text", 4), "(a|b)+", "")) >= 0
+    rules = [quality_rules.Rule("slow", slow), quality_rules.Rule("quick", F.col("doc_id") % 2 == 0)]
+    sample = quality_rules.base_counts(frame(spark, ["a b " * 200] * 200)).checkpoint()
+    assert [r.name for r in quality_rules.order_rules(sample, rules)] == ["quick", "slow"]
+
+
 # All credentials below are made up for these tests.
 def test_known_formats_match_plain_python(spark):
     texts = [None, "", "password: hunter22 API-key", 'Token = "abc" secret=abcdefg.h', "api_key='k-1_2' apikey:: x", "PASSWD=" + "x" * 9,
