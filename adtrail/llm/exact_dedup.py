@@ -5,7 +5,8 @@ sorted (spilling to disk as needed), and a single pass compares every text with
 its neighbour in full. Equal texts are therefore found without a group ever
 being gathered: a group of copies that fills many partitions is split by
 document id, and only the first and last run of each partition, two rows per
-partition, are matched with those of the partitions beside it.
+partition, are matched with those of the partitions beside it. Their hashes meet
+in one task; their texts are compared where the hashes agree, spread over tasks.
 
 Splitters hold the first 32 characters and the SHA-256 of a text rather than
 all of it, so what Spark samples for them stays small however long texts are.
@@ -119,12 +120,20 @@ def content_groups(docs: DataFrame) -> DataFrame:
     runs = (keyed.repartitionByRange("head", "sha", order).sortWithinPartitions("head", "sha", "norm", order)
             .select("doc_id", "norm", "sha").mapInArrow(mark_runs, RUNS).checkpoint())
     # Two rows per partition at most: a run that goes on in the next partition joins up here.
-    line = Window.orderBy("part", "edge")
-    edges = runs.where("edge_text IS NOT NULL").select(
-        "part", "edge", "keep_id", "group_size", F.lag("edge_text").over(line).eqNullSafe(F.col("edge_text")).alias("goes_on"))
+    ends = runs.where("edge_text IS NOT NULL").select(
+        F.struct("part", "edge").alias("place"), "keep_id", "group_size", "text_sha256", "edge_text").checkpoint()
+    # They are put in line by their hashes. Only texts with the hash of the one above are fetched, and compared in full.
+    line = Window.orderBy("place")
+    edges = ends.select("place", "keep_id", "group_size", F.lag("place").over(line).alias("above"),
+                        (F.lag("text_sha256").over(line) == F.col("text_sha256")).alias("alike"))
+    own = ends.select("place", "edge_text")
+    over = ends.select(F.col("place").alias("above"), F.col("edge_text").alias("text_above"))
+    equal = (edges.where("alike").select("place", "above").join(own, "place").join(over, "above")
+             .where(F.col("edge_text") == F.col("text_above")).select("place", F.lit(True).alias("equal")))
+    edges = edges.join(equal, "place", "left").withColumn("goes_on", F.coalesce("equal", F.lit(False)))
     edges = edges.withColumn("chain", F.sum((~F.col("goes_on")).cast("long")).over(line))
     chain = Window.partitionBy("chain")
-    edges = edges.select("part", "edge", "goes_on", F.min("keep_id").over(chain).alias("chain_keep"),
+    edges = edges.select("place.part", "place.edge", "goes_on", F.min("keep_id").over(chain).alias("chain_keep"),
                          F.sum("group_size").over(chain).alias("chain_size"))
     return runs.join(F.broadcast(edges), ["part", "edge"], "left").select(
         "doc_id", F.coalesce("chain_keep", "keep_id").alias("keep_id"),
