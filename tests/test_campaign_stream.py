@@ -52,3 +52,16 @@ def test_totals_of_the_log(spark, odd, scratch):
     log = read_table(spark, odd, "ad_log")
     log.repartition(2).write.parquet(f"{scratch}/in")
     assert_same_rows(run(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state"), plain_totals(log.collect()))
+
+
+def test_a_session_costs_no_python_call(spark, scratch, capsys):
+    """One call per session took minutes for tens of thousands of sessions."""
+    rows = [{"sessionid": str(k % 20_000), "advertisersid": 1 + k % 2, "requestmode": 2 + k // 20_000, "iseffective": 1,
+             "requestdate": f"2026-05-01 10:00:0{k // 20_000}"} for k in range(40_000)]
+    log_of(spark, rows).write.parquet(f"{scratch}/in")
+    query = start_campaign_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state", available_now=True)
+    query.awaitTermination(600)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+    assert_same_rows([tuple(r) for r in published_clicks(spark, f"{scratch}/out").collect()], [(1, 10_000, 10_000), (2, 10_000, 10_000)])
