@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -10,6 +10,10 @@ from .clicks import is_click, is_impression
 from .profiles import identified_records
 from .sizing import broadcast_if_small
 
+# Apps of one user that are paired at once, and pairs that one task forms on average.
+_BLOCK_APPS = 500
+_TASK_PAIRS = 500_000
+
 
 def audience_reach(profiles: DataFrame) -> DataFrame:
     """``tag, persons, weight``: persons per tag and their summed weight, from ``component, tag, weight``.
@@ -56,14 +60,27 @@ def campaign_reach(log: DataFrame, components: DataFrame) -> DataFrame:
 def media_overlap(log: DataFrame) -> DataFrame:
     """``appid_a, appid_b, users_a, users_b, shared``: the users that each two apps share.
 
-    Repeated impressions are dropped before users are joined to themselves. The joined table is stored, so that
-    adaptive execution can split the apps of a user id that many devices share.
+    Repeated impressions are dropped before users are joined to themselves. A few rows can make very many pairs, as
+    a user id that many devices share has nearly every app. Such a user's apps are therefore dealt to blocks, each two blocks are
+    paired on their own, and the number of tasks follows the number of pairs, not the size of what is joined.
     """
     ensure_checkpoint_dir(log.sparkSession)
-    seen = identified_records(log).where(is_impression()).select("user_id", "appid").distinct().checkpoint()
+    apps = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    seen = identified_records(log).where(is_impression()).select("user_id", "appid").distinct().withColumn("apps", apps).checkpoint()
     sizes, _ = broadcast_if_small(seen.groupBy("appid").agg(F.count(F.lit(1)).alias("users")).checkpoint())
-    pairs = seen.withColumnRenamed("appid", "appid_a").join(seen.withColumnRenamed("appid", "appid_b"), "user_id").where(
-        F.col("appid_a") < F.col("appid_b")).groupBy("appid_a", "appid_b").agg(F.count(F.lit(1)).alias("shared"))
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("appid").alias(f"appid_{side}"), F.col("users").alias(f"users_{side}")), f"appid_{side}")
+    tasks = 1 + int((seen.agg(F.sum("apps")).first()[0] or 0) // (2 * _TASK_PAIRS))
+    blocks = F.ceil(F.col("apps") / F.lit(_BLOCK_APPS))
+
+    def side(app: str, own: str, other: str) -> DataFrame:
+        """Each user's apps in their block, once for every block that they are paired with."""
+        return seen.select("user_id", F.col("appid").alias(app), F.pmod(F.xxhash64("appid"), blocks).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias(other)).withColumn(
+            "task", F.pmod(F.xxhash64("user_id", "block_a", "block_b"), F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+
+    # Pairs are summed within a task first, then over all.
+    pairs = side("appid_a", "block_a", "block_b").join(side("appid_b", "block_b", "block_a"), ["task", "user_id", "block_a", "block_b"]).where(
+        F.col("appid_a") < F.col("appid_b")).groupBy("task", "appid_a", "appid_b").agg(F.count(F.lit(1)).alias("shared")).repartition(
+        tasks, "appid_a", "appid_b").groupBy("appid_a", "appid_b").agg(F.sum("shared").alias("shared"))
+    for x in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("appid").alias(f"appid_{x}"), F.col("users").alias(f"users_{x}")), f"appid_{x}")
     return pairs.select("appid_a", "appid_b", "users_a", "users_b", "shared")

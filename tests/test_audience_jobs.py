@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from adtrail.operators import audience, click_model, clicks, history, identity, visits
 from adtrail.plans import audience as jobs
@@ -100,6 +101,17 @@ def test_media_overlap(log, rows):
     assert_same_rows([tuple(r) for r in audience.media_overlap(log).collect()], want)
 
 
+def test_apps_of_a_shared_user_id_are_paired_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audience, "_BLOCK_APPS", 20, raising=False)
+    monkeypatch.setattr(audience, "_TASK_PAIRS", 1000, raising=False)
+    users = {"shared": range(300), "one": range(0, 300, 100), "two": range(0, 300, 50), "none": [7]}
+    log = log_of(spark, [{"imei": user, "appid": f"a{k:03d}", "requestmode": 2, "iseffective": 1} for user, apps in users.items() for k in apps])
+    pairs = audience.media_overlap(log).withColumn("task", F.spark_partition_id()).collect()
+    seen = {f"a{k:03d}": {user for user, apps in users.items() if k in apps} for k in range(300)}
+    assert_same_rows([tuple(r)[:-1] for r in pairs], [(a, b, len(seen[a]), len(seen[b]), len(seen[a] & seen[b])) for a in seen for b in seen if a < b])
+    assert max(Counter(r["task"] for r in pairs).values()) < 2000
+
+
 def test_user_visits(log, rows):
     times = defaultdict(list)
     for r in rows:
