Connected components: fold stars into one edge before the rounds

Symptom: audience_reach_job wrote 682 MB of shuffle data for 51 MB of input.
Evidence: Two thirds of it came from grouping device ids into persons. Every round moved all edges several times, though most ids hang on a single other id.
Fix: Before the first round, both ends of each edge move to their smallest neighbours, so a star becomes one edge. Every id then takes the label of its smallest neighbour. Labels stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1416 -> 1196 s, shuffle 7.24 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5436 -> 4566 s, shuffle 43.16 -> 29.26 GB, spill 0.11 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 48 -> 55 s, peak JVM execution memory of a task 1713 -> 806 MB; with hot keys, at 1 GB of input CPU 1477 -> 1279 s, shuffle 7.24 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,6 +6,11 @@ a handful of grouped minimums and equi-joins, so every step partitions by
 vertex and runs in parallel; it needs O(log^2 n) rounds, independent of the
 graph's diameter, where plain label propagation would need one round per hop.
 
+Most vertices of a graph of ids hang on one other vertex. Before the first round each
+edge therefore moves to the smallest neighbours of its two ends, which leaves one edge of
+a star. The rounds run on this smaller graph, and every vertex then takes
+the label of its smallest neighbour.
+
 Neighbourhood minimums are partial aggregates, so a hub vertex (a shared
 placeholder id seen with a large share of all records) costs one row per task
 before the exchange. Rows are never collected per vertex. The join of a hub's
@@ -41,6 +46,27 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return e.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
 
 
+def _nearest(pairs: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """``u, m``: every known vertex with its smallest neighbour other than itself, null if it has none."""
+    ends = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    if vertices is not None:
+        ends = ends.unionByName(vertices.select("u"), allowMissingColumns=True)
+    return ends.where(F.col("u").isNotNull()).groupBy("u").agg(F.min(F.when(F.col("v") != F.col("u"), F.col("v"))).alias("m"))
+
+
+def _contracted(pairs: DataFrame, nearest: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by their smallest neighbours, as ``(hi, lo)``.
+
+    The ends of an edge have neighbours in the same group, and the smallest vertex of a group is the smallest neighbour of
+    all its own neighbours. So the groups and their smallest vertices stay, while all edges of a star become one.
+    """
+    sides = {end: nearest.select(F.col("u").alias(end), F.col("m").alias(f"{end}_m")) for end in ("a", "b")}
+    # The neighbours of a hub mostly share their smallest neighbour, so its edges are few once repeats are gone.
+    e = pairs.where(F.col("a") != F.col("b")).join(sides["a"], "a").select("a_m", "b").distinct()
+    return _canonical(e.join(sides["b"], "b").select(F.col("a_m").alias("a"), F.col("b_m").alias("b")))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every vertex to the smallest vertex of each larger-labelled neighbour's neighbourhood.
 
@@ -92,7 +118,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     # The input pairs are stored first: later steps then plan over a plain
     # scan, however large the expression that derived the edges.
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint(eager=True)
-    e = _canonical(pairs)
+    nearest = _nearest(pairs, vertices.select(F.col(vertex).alias("u")) if vertices is not None else None).checkpoint()
+    e = _contracted(pairs, nearest).checkpoint()
     before = None
     while True:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
@@ -103,10 +130,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
             raise ConvergenceError("a round changed no edge, but the edges are not stars")
         before = state
 
-    labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    known = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    if vertices is not None:
-        known = known.unionByName(vertices.select(F.col(vertex).alias("id")))
-    known = known.where(F.col("id").isNotNull()).distinct()
-    return (known.join(labels, "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component")))
+    # A vertex belongs where its nearest one does; the smallest vertex of a group has no label of its own.
+    return (nearest.join(e.select(F.col("hi").alias("m"), F.col("lo").alias("component")), "m", "left")
+            .select(F.col("u").alias("id"), F.coalesce("component", "m", "u").alias("component")))

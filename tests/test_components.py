@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from adtrail.operators.components import connected_components
+from adtrail.operators.components import _contracted, _nearest, connected_components
 from adtrail.operators.identity import identity_map, record_linkage
 from adtrail.session import read_table
 
@@ -57,6 +57,25 @@ def test_long_chain_hub_and_odd_edges(spark):
     assert _labels(connected_components(df, vertices)) == expected
 
 
+def test_a_star_becomes_one_edge(spark):
+    stars = [(f"m{s}", f"{'a' if k % 2 else 'z'}{s}-{k}") for s in range(3) for k in range(40)]
+    pairs = spark.createDataFrame(stars, "a string, b string")
+    edges = {(r.hi, r.lo) for r in _contracted(pairs, _nearest(pairs)).collect()}
+    assert edges == {(f"m{s}", f"a{s}-1") for s in range(3)}
+    assert _labels(connected_components(pairs, src="a", dst="b")) == union_find_labels(stars)
+
+
+def test_null_blank_alone_and_repeated_ends(spark):
+    edges = [("b", "a"), ("a", "b"), ("b", "a"), ("c", "c"), (None, None), (None, "d"), ("e", None), ("", "f"), ("b", None)]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    vertices = spark.createDataFrame([("a",), ("g",), ("g",), (None,)], "id string")
+    got = connected_components(df, vertices).collect()
+    assert sorted((r.id, r.component) for r in got) == [
+        ("", ""), ("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "e"), ("f", ""), ("g", "g")]
+    none = connected_components(df.where("src = 'c'"))
+    assert _labels(none) == {"c": "c"}
+
+
 def _brute_linkage(rows):
     edges, records = [], []
     for record_id, ids in rows:

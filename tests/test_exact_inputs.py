@@ -6,7 +6,7 @@ import math
 
 from adtrail.functions import geocoder
 from adtrail.functions.text import java_trim
-from adtrail.operators.components import _large_star, connected_components
+from adtrail.operators.components import _contracted, _large_star, _nearest, connected_components
 from adtrail.operators.funnel import record_measures, report_location
 from adtrail.schema import LOG_SCHEMA
 from adtrail.sources import ingest
@@ -75,6 +75,10 @@ def test_hub_edges_are_split_between_tasks(spark):
         out = _large_star(edges)
         out.collect()
         assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+        pairs = edges.selectExpr("lo AS a", "hi AS b").checkpoint()
+        moved = _contracted(pairs, _nearest(pairs).checkpoint())
+        moved.collect()
+        assert "skew=true" in moved._jdf.queryExecution().executedPlan().toString()
         labels = connected_components(edges, src="hi", dst="lo")
         assert labels.where("component != 0").count() == 0 and labels.count() == 60_000
     finally:
