Connected components: only vertices with larger neighbours pass on a minimum

Symptom: component_attach wrote 329 MB of shuffle data for 51 MB of input.
Evidence: Each round stored the smallest neighbour of every vertex and shuffled it for a join, though most vertices have no larger neighbour that could match.
Fix: Vertices without a larger neighbour are left out before the minimums are stored and joined. Labels stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1059 -> 898 s, shuffle 5.66 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3394 -> 2667 s, shuffle 33.39 -> 19.00 GB, spill 0.11 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 1713 -> 806 MB; with hot keys, at 1 GB of input CPU 918 -> 886 s, shuffle 5.66 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -67,19 +67,27 @@ def _contracted(pairs: DataFrame, nearest: DataFrame) -> DataFrame:
     return _canonical(e.join(sides["b"], "b").select(F.col("a_m").alias("a"), F.col("b_m").alias("b")))
 
 
+def _minimums(e: DataFrame) -> DataFrame:
+    """``u, m``: the closed-neighbourhood minimum of each vertex that has a larger neighbour.
+
+    The others, most of all vertices, have no edge to pass it on.
+    """
+    both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    mins = both.groupBy("u").agg(F.min("v").alias("m"), F.bool_or(F.col("v") > F.col("u")).alias("has_larger"))
+    return mins.where("has_larger").select("u", F.least("u", "m").alias("m"))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every vertex to the smallest vertex of each larger-labelled neighbour's neighbourhood.
 
     For each vertex u with closed-neighbourhood minimum m(u), every neighbour
     v > u gets the edge (v, m(u)).
     """
-    both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-    mins = both.groupBy("u").agg(F.min("v").alias("m"))
     # Stored, so that the join reads two plain tables and a hub's edges can be split between tasks.
-    mins = mins.select("u", F.least("u", "m").alias("m")).checkpoint()
-    return (both.where(F.col("v") > F.col("u")).join(mins, "u")
-            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+    mins = _minimums(e).checkpoint()
+    return (e.join(mins, F.col("lo") == F.col("u"))
+            .select("hi", F.col("m").alias("lo")).distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from adtrail.operators.components import _contracted, _nearest, connected_components
+from adtrail.operators.components import _contracted, _minimums, _nearest, connected_components
 from adtrail.operators.identity import identity_map, record_linkage
 from adtrail.session import read_table
 
@@ -65,6 +65,12 @@ def test_a_star_becomes_one_edge(spark):
     assert _labels(connected_components(pairs, src="a", dst="b")) == union_find_labels(stars)
 
 
+def test_only_vertices_with_larger_neighbours_pass_on_a_minimum(spark):
+    edges = [(f"x{k}", "c") for k in range(30)] + [("c", "b")]
+    found = _minimums(spark.createDataFrame(edges, "hi string, lo string")).collect()
+    assert sorted((r.u, r.m) for r in found) == [("b", "b"), ("c", "b")]
+
+
 def test_null_blank_alone_and_repeated_ends(spark):
     edges = [("b", "a"), ("a", "b"), ("b", "a"), ("c", "c"), (None, None), (None, "d"), ("e", None), ("", "f"), ("b", None)]
     df = spark.createDataFrame(edges, "src string, dst string")
